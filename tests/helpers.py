@@ -89,3 +89,11 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, columns=None):
 
 def assert_matches_sql(df, sql: str, tables_dir: str):
     assert_same_rows(spark_rows(df), duckdb_result(sql, tables_dir))
+
+
+def java_timestamp_text(ts: dt.datetime) -> str:
+    """UTC ``yyyy-MM-dd HH:mm:ss.f`` with trailing zeros of the fraction removed."""
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc)
+    frac = f"{ts.microsecond:06d}".rstrip("0") or "0"
+    return ts.strftime("%Y-%m-%d %H:%M:%S") + "." + frac
