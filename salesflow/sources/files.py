@@ -16,11 +16,24 @@ from salesflow import schemas
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+def write_parallelism(df: DataFrame) -> int:
+    """Tasks for a write that creates many files: every core of the cluster.
+
+    Adaptive execution merges small shuffle partitions by bytes, which for
+    a write of many small directories would leave one task creating every
+    file; an explicit count keeps the write spread over the cluster.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def write_extract(
     extract: DataFrame,
     path: str,
     partition_cols: list[str] | None = None,
     replace: str = "all",
+    num_partitions: int | None = None,
 ) -> None:
     """Write the sales extract as Parquet, one directory per partition value.
 
@@ -37,8 +50,9 @@ def write_extract(
     cols = partition_cols or schemas.EXTRACT_PARTITION
     mode = {"all": "static", "present": "dynamic"}[replace]
     order = cols + [c for c in ("order_id",) if c in extract.columns and c not in cols]
+    n = num_partitions or write_parallelism(extract)
     (
-        extract.repartitionByRange(*order)
+        extract.repartitionByRange(n, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*cols)
@@ -63,7 +77,8 @@ def write_sales_table(sales: DataFrame, path: str) -> None:
     tasks; within each file rows are sorted by the key.
     """
     key = schemas.SALES_KEY
-    sales.repartitionByRange(*key).sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
+    n = write_parallelism(sales)
+    sales.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
