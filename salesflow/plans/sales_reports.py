@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import MONEY_DECIMAL, money_sum
+from salesflow.functions.names import normalized_name
 from salesflow.functions.timefmt import local_date
 from salesflow.operators import sales as ops
 from salesflow.sources.tables import Tables
@@ -492,3 +493,24 @@ FROM inc i FULL OUTER JOIN sales_snapshot s
   ON i.customer_id = s.customer_id AND i.order_id = s.order_id AND i.item_id = s.item_id
 """
 )
+
+
+def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized product names reached by more than one raw spelling.
+
+    Rows are counted per raw name first (a partial aggregate, so the most
+    common product costs one row per map task); only the distinct names
+    go through normalization and the second grouping.
+    """
+    lines = Tables(spark, tables_dir).order_lines
+    per_name = (
+        lines.where(F.col("product_name").isNotNull())
+        .groupBy("product_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        per_name.select(normalized_name(F.col("product_name")).alias("normalized"), "rows")
+        .groupBy("normalized")
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("rows"))
+        .where(F.col("spellings") > 1)
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from salesflow.plans import sales_reports as r
@@ -44,3 +46,24 @@ def test_report_matches_sql_on_odd_rows(spark, sf001, query, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     assert_matches_sql(query(spark, odd), sql, odd)
+
+
+def test_product_name_variants(spark, sf001):
+    import re
+    import unicodedata
+    from collections import Counter, defaultdict
+
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    from helpers import canonical_rows, spark_rows
+
+    names = pq.read_table(os.path.join(sf001, "order_lines.parquet")).column("product_name").to_pylist()
+    rows = Counter(n for n in names if n is not None)
+    groups = defaultdict(set)
+    for n in rows:
+        groups[re.sub(r"\s+", " ", unicodedata.normalize("NFC", n)).strip(" ").lower()].add(n)
+    exp = [(k, len(v), sum(rows[x] for x in v)) for k, v in groups.items() if len(v) > 1]
+    got = r.product_name_variants(spark, sf001)
+    assert canonical_rows(spark_rows(got)) == canonical_rows(
+        pd.DataFrame(exp, columns=["normalized", "spellings", "rows"]))
