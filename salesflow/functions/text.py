@@ -1,6 +1,6 @@
 """Tokenizing text lines into words, as built-in column expressions.
 
-Words follow the reference word count: split at every occurrence of any
+Words follow the shop's word count: split at every occurrence of any
 separator character, trim each piece of every character up to U+0020 at
 both ends (Java's ``String.trim``: tab and control characters included,
 no-break space not), lower-case it with the Unicode default mapping, and

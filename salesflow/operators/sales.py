@@ -101,8 +101,9 @@ def product_totals(sales: DataFrame) -> DataFrame:
     """Total quantity and revenue per exact product name; null names form a group.
 
     Revenue sums the order's amount over the product's rows, so an order
-    counts once for every matching line: the reference definition of
-    per-product revenue, kept on purpose.  Nulls are skipped and an all-null
+    counts once for every matching line: the established definition of
+    per-product revenue, kept on purpose (``product_order_revenue`` counts
+    each order once).  Nulls are skipped and an all-null
     group sums to null.  Aggregation is partial before the shuffle, so a
     product holding a large share of the rows costs one row per map task.
     """
@@ -135,12 +136,12 @@ def key_violations(rows: DataFrame, keys: list[str] = SALES_KEY) -> DataFrame:
     )
 
 
-def null_key_rows(rows: DataFrame, keys: list[str] = SALES_KEY) -> DataFrame:
+def _any_null(keys: list[str]) -> Column:
     cond: Column | None = None
     for k in keys:
         c = F.col(k).isNull()
         cond = c if cond is None else (cond | c)
-    return rows.where(cond)
+    return cond
 
 
 def check_unique_keys(rows: DataFrame, keys: list[str] = SALES_KEY) -> None:
@@ -149,10 +150,7 @@ def check_unique_keys(rows: DataFrame, keys: list[str] = SALES_KEY) -> None:
     One aggregate job: the key groups are counted with a partial aggregate,
     only the violation counts reach the driver.
     """
-    null_cond = None
-    for k in keys:
-        c = F.col(k).isNull()
-        null_cond = c if null_cond is None else (null_cond | c)
+    null_cond = _any_null(keys)
     stats = (
         rows.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"))

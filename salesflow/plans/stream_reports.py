@@ -30,7 +30,7 @@ def order_stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "order-landing")
     stream = Tables(spark, tables_dir).stream("order_messages")
     _run(orders.land_orders(stream, f"{root}/landed", f"{root}/checkpoints", trigger=DRAIN,
-                            quarantine_path=f"{root}/quarantine"))
+                            console=True, quarantine_path=f"{root}/quarantine"))
     return orders.read_landed(spark, f"{root}/landed")
 
 
@@ -55,7 +55,7 @@ def order_stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the topic from its start, landing each payload as JSON text in a JSON record."""
     root = work_dir(spark, "order-replay")
     stream = Tables(spark, tables_dir).stream("order_messages")
-    _run(orders.replay_orders(stream, f"{root}/landed", f"{root}/checkpoints", DRAIN))
+    _run(orders.replay_orders(stream, f"{root}/landed", f"{root}/checkpoints", DRAIN, console=True))
     return orders.read_landed(spark, f"{root}/landed", orders.REPLAY_SCHEMA)
 
 

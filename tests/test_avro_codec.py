@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesflow.functions import avro
 from salesflow.schemas import ORDER_RECORD_AVSC, SALES_DATA_AVSC
 
-import avro_reference as ref
+import avro_plain as ref
 
 # Datums written by the Apache Avro Java library for OrderRecord.
 VECTORS = [

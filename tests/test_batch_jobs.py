@@ -15,7 +15,7 @@ from salesflow.plans import batch, publish
 from salesflow.sources import files
 from salesflow.sources.tables import Tables
 
-import avro_reference as ref
+import avro_plain as ref
 from helpers import assert_matches_sql, canonical_rows, java_timestamp_text, spark_rows
 
 CASES = [

@@ -17,7 +17,7 @@ from salesflow.plans import stream_reports as r
 from salesflow.sources import kafka
 from salesflow.streaming import orders, words
 
-import avro_reference as ref
+import avro_plain as ref
 from helpers import canonical_rows, spark_rows
 from test_word_reports import _lines, _py_words, _stops
 
