@@ -3,7 +3,8 @@
 ``count_words`` is a map-side ``explode`` followed by a partial aggregate,
 so a very frequent word costs one row per map task before the shuffle.
 Stop words are matched with a hash set built into the plan when the list
-is small (its size is counted first); a longer list is anti-joined.
+is small (at most a bounded number of words is collected to learn that);
+a longer list is anti-joined.
 """
 
 from __future__ import annotations
@@ -34,22 +35,32 @@ def normalized_stop_words(stop_words: DataFrame, column: str = "word") -> DataFr
     return stop_words.select(w).where(F.length("word") > 0).distinct()
 
 
+def bounded_stop_list(stop_words: DataFrame) -> list[str] | None:
+    """The normalized stop words as a list, or None when there are too many.
+
+    One bounded action: at most ``MAX_INLINE_STOP_WORDS + 1`` words reach
+    the driver, whatever the size of the list.
+    """
+    stops = normalized_stop_words(stop_words)
+    rows = stops.limit(MAX_INLINE_STOP_WORDS + 1).collect()
+    if len(rows) > MAX_INLINE_STOP_WORDS:
+        return None
+    return [r["word"] for r in rows]
+
+
 def drop_stop_words(word_rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Remove rows whose ``word`` is a stop word.
 
-    The normalized list is counted; when it holds at most
-    ``MAX_INLINE_STOP_WORDS`` words it is collected and applied as an
-    ``isin`` hash set (this also works on streams), otherwise it is
-    anti-joined.
+    A list of at most ``MAX_INLINE_STOP_WORDS`` words is applied as an
+    ``isin`` hash set inside the generated code (this also works on
+    streams); a longer one is anti-joined.
     """
-    stops = normalized_stop_words(stop_words)
-    n = stops.count()
-    if n <= MAX_INLINE_STOP_WORDS:
-        listed = [r["word"] for r in stops.collect()]
-        if not listed:
-            return word_rows
-        return word_rows.where(~F.col("word").isin(listed))
-    return word_rows.join(stops, "word", "left_anti")
+    listed = bounded_stop_list(stop_words)
+    if listed is None:
+        return word_rows.join(normalized_stop_words(stop_words), "word", "left_anti")
+    if not listed:
+        return word_rows
+    return word_rows.where(~F.col("word").isin(listed))
 
 
 def count_words(
@@ -63,12 +74,12 @@ def count_words(
 def stop_word_hits(lines: DataFrame, stop_words: DataFrame, separators: str) -> DataFrame:
     """Tokens each stop word removed; 0 for a stop word that never occurs."""
     stops = normalized_stop_words(stop_words)
-    listed = [r["word"] for r in stops.collect()] if stops.count() <= MAX_INLINE_STOP_WORDS else None
+    listed = bounded_stop_list(stop_words)
     toks = words(lines, separators)
-    if listed is not None:
-        hits = toks.where(F.col("word").isin(listed)) if listed else toks.limit(0)
-    else:
+    if listed is None:
         hits = toks.join(stops, "word", "left_semi")
+    else:
+        hits = toks.where(F.col("word").isin(listed) if listed else F.lit(False))
     counts = hits.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return stops.join(counts, "word", "left_outer").select(
         "word", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")

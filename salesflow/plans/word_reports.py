@@ -22,6 +22,23 @@ def write_word_counts(counts: DataFrame, path: str) -> None:
     files.write_text_lines(ops.format_counts(counts), path)
 
 
+def word_count_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    stop_words: list[str] | tuple[str, ...] = DEFAULT_STOP_WORDS,
+    separators: str = DEFAULT_SEPARATORS,
+) -> None:
+    """Count words in text files (one row per line) and write ``(word,count)`` lines.
+
+    The defaults split on spaces only and drop only ``the``; the target
+    must not exist.
+    """
+    lines = files.read_text_lines(spark, input_path)
+    stops = spark.createDataFrame([(w,) for w in stop_words], "word string")
+    write_word_counts(ops.count_words(lines, stops, separators), output_path)
+
+
 def note_word_count(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Word count of the note lines, written as ``(word,count)`` lines and read back."""
     path = out_path or work_dir(spark, "note-word-count")

@@ -16,16 +16,27 @@ from salesflow import schemas
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def write_parallelism(df: DataFrame) -> int:
-    """Tasks for a write that creates many files: every core of the cluster.
+# Output directories one write task creates, for writes partitioned by a
+# high-cardinality column: file creation, not bytes, bounds such tasks.
+DIRS_PER_TASK = 256
 
-    Adaptive execution merges small shuffle partitions by bytes, which for
-    a write of many small directories would leave one task creating every
-    file; an explicit count keeps the write spread over the cluster.
+
+def write_parallelism(df: DataFrame, partition_cols: list[str] | None = None) -> int:
+    """Tasks for a write that creates many files.
+
+    At least every core of the cluster: adaptive execution merges small
+    shuffle partitions by bytes, which would leave one task creating every
+    file.  With partition columns, also one task per ``DIRS_PER_TASK``
+    output directories, from a HyperLogLog estimate of their number (an
+    aggregate over the partition columns only).
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    n = max(spark.sparkContext.defaultParallelism, shuffle)
+    if partition_cols:
+        dirs = df.agg(F.approx_count_distinct(F.struct(*partition_cols)).alias("d")).first()["d"]
+        n = max(n, -(-int(dirs or 0) // DIRS_PER_TASK))
+    return n
 
 
 def write_extract(
@@ -50,7 +61,7 @@ def write_extract(
     cols = partition_cols or schemas.EXTRACT_PARTITION
     mode = {"all": "static", "present": "dynamic"}[replace]
     order = cols + [c for c in ("order_id",) if c in extract.columns and c not in cols]
-    n = num_partitions or write_parallelism(extract)
+    n = num_partitions or write_parallelism(extract, cols)
     (
         extract.repartitionByRange(n, *order)
         .write.mode("overwrite")
@@ -70,6 +81,17 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*schemas.SALES_EXTRACT.fieldNames())
 
 
+def read_extract_customer(spark: SparkSession, path: str, customer_id: int) -> DataFrame:
+    """One customer's rows of the extract, listing and reading only its directory.
+
+    ``basePath`` keeps ``customer_id`` as the partition column while the
+    reader lists a single directory instead of every customer's.
+    """
+    directory = f"{path.rstrip('/')}/customer_id={int(customer_id)}"
+    df = spark.read.schema(schemas.SALES_EXTRACT).option("basePath", path).parquet(directory)
+    return df.select(*schemas.SALES_EXTRACT.fieldNames())
+
+
 def write_sales_table(sales: DataFrame, path: str) -> None:
     """Write the keyed sales table as Parquet clustered by its key.
 

@@ -174,17 +174,27 @@ def replay_orders(
     checkpoint_root: str,
     trigger: Trigger | None = None,
     console: bool = False,
+    sink_format: str = "json",
 ) -> Queries:
-    """Land each decoded payload as JSON text inside a JSON record (encoded twice).
+    """Land each decoded payload as JSON text.
 
-    Start the source at the earliest offset and fail on lost offsets
+    With ``sink_format="json"`` each landed line is a JSON record whose
+    single field ``value`` holds the payload's JSON text (encoded twice);
+    ``"text"`` lands the payload JSON itself, one object per line.  Start
+    the source at the earliest offset and fail on lost offsets
     (``kafka_source_options(..., starting_offsets="earliest",
     fail_on_data_loss=True)``) to replay the whole topic.
     """
     trigger = trigger or Trigger()
     decoded = msg.decode_messages(messages)
     payload = decoded.select(F.to_json(F.struct(*msg.ORDER_FIELDS)).alias("value"))
-    out = Queries({"file": _start_json(payload, output_path, f"{checkpoint_root}/file", trigger)})
+    if sink_format == "text":
+        w = payload.writeStream.format("text").outputMode("append").option("path", output_path)
+        w = w.option("checkpointLocation", f"{checkpoint_root}/file")
+        file_query = trigger.apply(w).start()
+    else:
+        file_query = _start_json(payload, output_path, f"{checkpoint_root}/file", trigger)
+    out = Queries({"file": file_query})
     if console:
         out.handles["console"] = _start_console(
             decoded.select(*msg.ORDER_FIELDS), f"{checkpoint_root}/console", trigger

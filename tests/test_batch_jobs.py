@@ -52,6 +52,10 @@ def test_extract_layout_and_pruning(spark, sf0001, scratch_dir):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(customer_id" in plan and "(customer_id" in plan
     assert dict(one.dtypes)["customer_id"] == "bigint"
+    direct = files.read_extract_customer(spark, path, 1)
+    assert direct.inputFiles() and all("/customer_id=1/" in f for f in direct.inputFiles())
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, one.collect()))
+    assert dict(direct.dtypes)["customer_id"] == "bigint"
 
 
 def test_export_replaces_whole_dataset(spark, sf0001, scratch_dir):

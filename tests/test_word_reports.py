@@ -91,3 +91,16 @@ def test_made_up_lines(spark):
     stops = spark.createDataFrame([(" the ",), ("",)], "word string")
     got = {x.word: x["count"] for x in ops.count_words(df, stops, NOTE_SEPARATORS).collect()}
     assert got == {"panda\tis happy": 1, "panda": 1, "café": 1, "café": 1, "x": 1}
+
+
+def test_word_count_job_on_text_files(spark, scratch_dir):
+    # Made-up input lines with the default separators (spaces) and stop word.
+    src = os.path.join(scratch_dir, "in.txt")
+    with open(src, "w", encoding="utf-8") as f:
+        f.write("The panda is happy\nthe PANDA, the end\n\n")
+    out = os.path.join(scratch_dir, "out")
+    r.word_count_job(spark, src, out)
+    lines = sorted(x.value for x in spark.read.text(out).collect())
+    assert lines == sorted(["(panda,1)", "(is,1)", "(happy,1)", "(panda,,1)", "(end,1)"])
+    with pytest.raises(Exception):
+        r.word_count_job(spark, src, out)
