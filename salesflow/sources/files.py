@@ -88,6 +88,9 @@ def read_extract_customer(spark: SparkSession, path: str, customer_id: int) -> D
     reader lists a single directory instead of every customer's.
     """
     directory = f"{path.rstrip('/')}/customer_id={int(customer_id)}"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(directory)
+    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.createDataFrame([], schemas.SALES_EXTRACT)
     df = spark.read.schema(schemas.SALES_EXTRACT).option("basePath", path).parquet(directory)
     return df.select(*schemas.SALES_EXTRACT.fieldNames())
 

@@ -56,6 +56,7 @@ def test_extract_layout_and_pruning(spark, sf0001, scratch_dir):
     assert direct.inputFiles() and all("/customer_id=1/" in f for f in direct.inputFiles())
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, one.collect()))
     assert dict(direct.dtypes)["customer_id"] == "bigint"
+    assert files.read_extract_customer(spark, path, -42).count() == 0
 
 
 def test_export_replaces_whole_dataset(spark, sf0001, scratch_dir):
