@@ -42,7 +42,21 @@ def build_session(
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if LISTING_PARALLELISM not in settings and spark.conf.get(LISTING_PARALLELISM, None) in (None, "10000"):
+        spark.conf.set(LISTING_PARALLELISM, str(listing_parallelism(spark)))
+    return spark
+
+
+# Listing a table with many partition directories runs as a Spark job with
+# up to this many tasks; Spark's default (10000) makes a local or small
+# cluster schedule thousands of tiny listing tasks.
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def listing_parallelism(spark: SparkSession) -> int:
+    """Tasks for parallel partition discovery: a few per core, at most 10000."""
+    return min(10000, max(32, 4 * spark.sparkContext.defaultParallelism))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
