@@ -27,8 +27,9 @@ def write_parallelism(df: DataFrame, partition_cols: list[str] | None = None) ->
     At least every core of the cluster: adaptive execution merges small
     shuffle partitions by bytes, which would leave one task creating every
     file.  With partition columns, also one task per ``DIRS_PER_TASK``
-    output directories, from a HyperLogLog estimate of their number (an
-    aggregate over the partition columns only).
+    output directories, from a HyperLogLog estimate of their number.  The
+    estimate is one extra job over the input narrowed to the partition
+    columns; pass ``num_partitions`` to ``write_extract`` to skip it.
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
