@@ -15,10 +15,13 @@ def _col(c: str | Column) -> Column:
 
 
 def utc_wall_clock(ts: str | Column) -> Column:
-    """The instant ``ts`` as a TIMESTAMP_NTZ holding its UTC wall-clock time."""
-    return F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz")
-    )
+    """The instant ``ts`` as a TIMESTAMP_NTZ holding its UTC wall-clock time.
+
+    Plain arithmetic on microseconds since the epoch, so no session zone
+    and no daylight-saving fold is involved.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
 
 
 def publisher_time_text(ts: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import avro
 from salesflow.functions.money import money_sum
-from salesflow.functions.timefmt import publisher_time_text
+from salesflow.functions.timefmt import publisher_time_text, utc_wall_clock
 from salesflow.schemas import ORDER_RECORD_AVSC
 
 ORDER_FIELDS = ["order_id", "customer_id", "amount", "created_at"]
@@ -67,7 +67,7 @@ def stamp_processing_time(rows: DataFrame, clock: Column | None = None) -> DataF
     """
     clock = F.current_timestamp() if clock is None else clock
     return rows.withColumn("processing_time", clock).withColumn(
-        "date_partition", F.date_format(F.col("processing_time"), "yyyy-MM-dd")
+        "date_partition", F.date_format(utc_wall_clock(F.col("processing_time")), "yyyy-MM-dd")
     )
 
 
