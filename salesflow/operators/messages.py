@@ -26,6 +26,17 @@ def with_order_record(messages: DataFrame, mode: str = "PERMISSIVE", engine: str
     return avro.decode_record(messages, "value", ORDER_RECORD_AVSC, "data", mode, engine)
 
 
+def _present(record: str) -> Column:
+    """The record as a one-row generator, none when it is null.
+
+    Exploding ``[record]`` drops null records like a filter would, but a
+    filter on the generated fields stays above the generator instead of
+    being pushed into (and inlined through) the decoding projections,
+    which keeps the generated code of the decode stage small.
+    """
+    return F.explode(F.when(F.col(record).isNotNull(), F.array(F.col(record))))
+
+
 def valid_records(messages: DataFrame, mode: str = "PERMISSIVE", engine: str = "expr") -> DataFrame:
     """Messages whose value is a valid order record, with the fields flattened.
 
@@ -33,10 +44,10 @@ def valid_records(messages: DataFrame, mode: str = "PERMISSIVE", engine: str = "
     ``kafka_key``, the key read as UTF-8 text.
     """
     decoded = with_order_record(messages, mode, engine)
-    return decoded.where(F.col("data").isNotNull()).select(
+    return decoded.select(*messages.columns, _present("data").alias("_d")).select(
         *messages.columns,
         F.col("key").cast("string").alias("kafka_key"),
-        *[F.col(f"data.{f}").alias(f) for f in ORDER_FIELDS],
+        *[F.col(f"_d.{f}").alias(f) for f in ORDER_FIELDS],
     )
 
 
@@ -54,8 +65,8 @@ def decode_messages(messages: DataFrame, mode: str = "PERMISSIVE", engine: str =
         "value",
     )
     decoded = with_order_record(envelope, mode, engine)
-    return decoded.select("kafka_key", "kafka_timestamp", "data.*").where(
-        F.col("order_id").isNotNull()
+    return decoded.select("kafka_key", "kafka_timestamp", _present("data").alias("_d")).select(
+        "kafka_key", "kafka_timestamp", "_d.*"
     )
 
 
