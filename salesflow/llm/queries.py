@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import exact_dedup, mixing, packing, quality_rules, url_filter, web_archive
+from salesflow.llm import exact_dedup, mixing, ngram_join, packing, quality_rules, url_filter, web_archive
 from salesflow.llm.common import read_corpus
 
 
@@ -64,3 +64,8 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of texts that share 85 % of their four-word n-grams."""
+    return ngram_join.link_similar(read_corpus(spark, tables_dir, "documents"), n=4, percent=85)
