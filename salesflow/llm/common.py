@@ -55,3 +55,48 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+# A bitmap aggregate holds this many bits in 4 KB.
+_BITMAP_BITS = 32768
+
+
+def _with_possible(rows: DataFrame, key: str, ids: DataFrame, bits: int, how: str) -> DataFrame:
+    """``rows`` with ``possible``: false only where ``key`` is surely not in ``ids``.
+
+    ``ids`` has one column.  Its hashes are noted in a table of ``bits``
+    bits, which is at most ``bits / 8`` bytes however many ids there are,
+    so it can be sent to every executor.
+    """
+    place = F.pmod(F.xxhash64(F.col(ids.columns[0]).cast("long")), F.lit(bits))
+    table = ids.select(place.alias("place")).groupBy(F.expr(f"place div {_BITMAP_BITS}").alias("id_page")).agg(
+        F.bitmap_construct_agg(F.col("place") % _BITMAP_BITS).alias("id_bits")
+    )
+    own = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(bits))
+    byte = F.floor(own % _BITMAP_BITS / 8).cast("int")
+    value = F.conv(F.hex(F.substr("id_bits", byte + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(value / F.pow(F.lit(2), own % 8)) % 2 == 1
+    joined = rows.join(F.broadcast(table), F.floor(own / _BITMAP_BITS) == F.col("id_page"), how)
+    return joined.withColumn("possible", F.coalesce(is_set, F.lit(False))).drop("id_page", "id_bits")
+
+
+def rows_with_ids(rows: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The rows whose ``key`` may be in ``ids``: all that are, and few others.
+
+    A filter to put before a join, so that the join need not shuffle long
+    texts it has no use for.  With more than about ``bits`` ids it lets
+    everything through.
+    """
+    return _with_possible(rows, key, ids, bits, "inner").filter("possible").drop("possible")
+
+
+def rows_without_ids(rows: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The rows whose ``key`` is not in ``ids``; rows with a null key stay.
+
+    Only the few rows that may be in ``ids`` are shuffled to find out.
+    ``rows`` is read twice, so it should come from files.
+    """
+    marked = _with_possible(rows, key, ids, bits, "left")
+    absent = ids.select(F.col(ids.columns[0]).alias("absent_id"))
+    unsure = marked.filter("possible").join(absent, F.col(key) == F.col("absent_id"), "left_anti")
+    return marked.filter("not possible").unionByName(unsure).drop("possible")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import WHITESPACE, remove_characters
+from salesflow.llm.common import WHITESPACE, remove_characters, rows_without_ids, stored
 
 # One decimal orders rows by length, then by smallest id: length * 10^20 - id.
 # Ids are below 10^19 in magnitude, so both parts can be read back.
@@ -72,6 +72,8 @@ def find_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
         .alias("keep_id"),
         "group_size",
     )
+    # Written, the groups are a plain join side, and Spark can split hot ones.
+    groups = stored(groups, "copy-groups")
     members = docs.select("doc_id", digest.alias("text_sha256"))
     return members.join(groups, F.col("text_sha256") == F.col("group_sha256")).select(
         "doc_id",
@@ -84,5 +86,5 @@ def find_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 def keep_first_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """The documents that stay, with all their columns."""
-    dropped = find_copies(docs, salts).filter(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    dropped = stored(find_copies(docs, salts).filter(~F.col("kept")).select("doc_id"), "copy-ids")
+    return rows_without_ids(docs, "doc_id", dropped)

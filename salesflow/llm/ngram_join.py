@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import stored
+from salesflow.llm.common import rows_with_ids, rows_without_ids, stored
 from salesflow.llm.graph import connected_components
 
 ROWS_PER_BAND = 6
@@ -268,9 +268,8 @@ def link_similar(
         "ngram-families",
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = stored(
-        texts.join(members, "doc_id").dropDuplicates(["doc_id"]), "ngram-texts"
-    )
+    texts = rows_with_ids(texts, "doc_id", members.select("doc_id"))
+    texts = stored(texts.join(members, "doc_id").dropDuplicates(["doc_id"]), "ngram-texts")
     within = stored(_link_blocks(texts, n, percent), "ngram-links").select("doc_id", F.col("merged").alias("label"))
     labels = members.drop("label").join(within, "doc_id")
     large = labels.filter("blocks > 1")
@@ -323,5 +322,5 @@ def _link_across(members: DataFrame, texts: DataFrame, n: int, percent: int) ->
 
 def keep_one_of_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents with the smallest id of their component, with all their columns."""
-    dropped = link_similar(docs, n, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("similar_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("similar_id"), "left_anti")
+    dropped = stored(link_similar(docs, n, percent).filter("doc_id != component_id").select("doc_id"), "similar-ids")
+    return rows_without_ids(docs, "doc_id", dropped)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import WHITESPACE, let, remove_characters, stored, words_of
+from salesflow.llm.common import WHITESPACE, let, remove_characters, rows_without_ids, stored, words_of
 
 SYMBOLS = "#*$%&|<>"
 
@@ -264,5 +264,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose text passes, with all their columns."""
-    failed = judge_quality(docs, labels).filter(~F.col("kept")).select(F.col("doc_id").alias("failed_id"))
-    return docs.join(failed.distinct(), F.col("doc_id").eqNullSafe(F.col("failed_id")), "left_anti")
+    failed = stored(judge_quality(docs, labels).filter(~F.col("kept")).select("doc_id"), "failed-ids")
+    return rows_without_ids(docs, "doc_id", failed)

@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import exact_dedup, mixing, ngram_join, packing, quality_rules, url_filter, web_archive
+from salesflow.llm import (
+    exact_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    personal_data,
+    quality_rules,
+    toxicity,
+    url_filter,
+    web_archive,
+)
 from salesflow.llm.common import read_corpus
 
 
@@ -21,6 +31,23 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal values and terms that disclose them."""
+    found = personal_data.find_personal_data(read_corpus(spark, tables_dir, "documents"))
+    values = personal_data.span_text(F.col("values"))
+    kinds = F.transform("values", lambda v: v["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.PATTERNS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(values, 256).alias("base_sha256"),
+        personal_data.span_text(F.concat("values", "terms")).alias("spans"),
+    )
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages and list the records read back from the archives."""
     records = web_archive.archive_pages(read_corpus(spark, tables_dir, "pages"))
@@ -46,6 +73,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_corpus(spark, tables_dir, "pages"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document; a quarter of the labels is held out, to test the scores on."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_corpus(spark, tables_dir, "labels").filter(~held_out)
+    scored = toxicity.score_texts(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def mixed_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place when sources are mixed with small ones raised."""
     docs = read_corpus(spark, tables_dir, "documents")
