@@ -78,7 +78,7 @@ def mix_sources(
     weights: dict[str, float],
     block_chars: int = 1 << 18,
     period: int = 1000,
-    rows_per_bucket: int = 20_000,
+    rows_per_bucket: int = 2_000,
 ) -> DataFrame:
     """Give every row of ``docs`` its place in the mixed sequence.
 
@@ -141,9 +141,11 @@ def write_order(docs: DataFrame, weights: dict[str, float], **options: int) -> D
 
     Written as files, the sequence runs through them in name order.
     """
-    places = mix_sources(docs, weights, **options).select(F.col("doc_id").alias("placed_id"), "slot", "start")
+    places = mix_sources(docs, weights, **options).select(
+        F.col("doc_id").alias("placed_id"), F.col("slot").alias("placed_slot"), F.col("start").alias("placed_start")
+    )
     return (
         docs.join(places.dropDuplicates(["placed_id"]), F.col("doc_id").eqNullSafe(F.col("placed_id")))
-        .sort("slot", "start", "doc_id")
-        .select(*[docs[c] for c in docs.columns])
+        .sort("placed_slot", "placed_start", "placed_id")
+        .select(*docs.columns)
     )
