@@ -116,18 +116,21 @@ def message_lag(messages: DataFrame, engine: str = "expr") -> DataFrame:
 
     ``created_at`` is read as UTC ``yyyy-MM-dd HH:mm:ss`` with an optional
     fraction of one to nine digits; any other form gives a null lag.  The
-    difference is taken in nanoseconds, so no digit of the fraction is lost.
+    difference is taken in microseconds, which hold every year up to 9999, and
+    the remaining digits are subtracted from the result.
     """
     recs = valid_records(messages, engine=engine)
-    pattern = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.(\d{1,9}))?$"
+    pattern = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.(\d{1,9}))?\z"
     text = F.col("created_at")
     seconds = F.try_to_timestamp(
         F.concat(F.regexp_extract(text, pattern, 1), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")
     )
     nanos = F.rpad(F.regexp_extract(text, pattern, 3), 9, "0").cast("bigint")
-    created_ns = F.unix_micros(seconds) * 1000 + nanos
-    lag_ns = F.unix_micros(F.col("timestamp")) * 1000 - created_ns
-    lag = F.when(text.rlike(pattern) & seconds.isNotNull(), lag_ns / F.lit(1_000_000.0))
+    created_us = F.unix_micros(seconds) + F.floor(nanos / 1000)
+    lag_us = F.unix_micros(F.col("timestamp")) - created_us
+    lag = F.when(
+        text.rlike(pattern) & seconds.isNotNull(), lag_us / F.lit(1000.0) - nanos % 1000 / F.lit(1_000_000.0)
+    )
     return recs.select("partition", "offset", "order_id", lag.alias("lag_ms"))
 
 

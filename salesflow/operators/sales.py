@@ -206,7 +206,8 @@ def join_rejects(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> Da
     l = lines.select("item_id", "order_id").dropDuplicates(["item_id"])
     o = orders.select("order_id", F.col("customer_id"), F.lit(True).alias("_order"))
     c = shoppers.select("customer_id", F.lit(True).alias("_customer"))
-    joined = l.join(o, "order_id", "left_outer").join(c, "customer_id", "left_outer")
+    # Busy customers have few orders next to their lines, so lines never move by customer.
+    joined = l.join(o.join(c, "customer_id", "left_outer"), "order_id", "left_outer")
     reason = (
         F.when(F.col("order_id").isNull(), F.lit("null order_id"))
         .when(F.col("_order").isNull(), F.lit("unknown order"))

@@ -2,9 +2,7 @@
 
 ``count_words`` is a map-side ``explode`` followed by a partial aggregate,
 so a very frequent word costs one row per map task before the shuffle.
-Stop words are matched with a hash set built into the plan when the list
-is small (at most a bounded number of words is collected to learn that);
-a longer list is anti-joined.
+Stop words are anti-joined; Spark sends a short list to every task.
 """
 
 from __future__ import annotations
@@ -14,9 +12,6 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.text import normalize_word, separator_pattern
 
-# Stop lists up to this many words become an in-plan hash set.
-MAX_INLINE_STOP_WORDS = 100_000
-
 
 def tokens(lines: DataFrame, separators: str, column: str = "value") -> DataFrame:
     """One row per piece of every line: split, trimmed and lower-cased; empties kept."""
@@ -35,32 +30,9 @@ def normalized_stop_words(stop_words: DataFrame, column: str = "word") -> DataFr
     return stop_words.select(w).where(F.length("word") > 0).distinct()
 
 
-def bounded_stop_list(stop_words: DataFrame) -> list[str] | None:
-    """The normalized stop words as a list, or None when there are too many.
-
-    One bounded action: at most ``MAX_INLINE_STOP_WORDS + 1`` words reach
-    the driver, whatever the size of the list.
-    """
-    stops = normalized_stop_words(stop_words)
-    rows = stops.limit(MAX_INLINE_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_INLINE_STOP_WORDS:
-        return None
-    return [r["word"] for r in rows]
-
-
 def drop_stop_words(word_rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Remove rows whose ``word`` is a stop word.
-
-    A list of at most ``MAX_INLINE_STOP_WORDS`` words is applied as an
-    ``isin`` hash set inside the generated code (this also works on
-    streams); a longer one is anti-joined.
-    """
-    listed = bounded_stop_list(stop_words)
-    if listed is None:
-        return word_rows.join(normalized_stop_words(stop_words), "word", "left_anti")
-    if not listed:
-        return word_rows
-    return word_rows.where(~F.col("word").isin(listed))
+    """Remove rows whose ``word`` is a stop word; works on streams too."""
+    return word_rows.join(normalized_stop_words(stop_words), "word", "left_anti")
 
 
 def count_words(
@@ -74,12 +46,7 @@ def count_words(
 def stop_word_hits(lines: DataFrame, stop_words: DataFrame, separators: str) -> DataFrame:
     """Tokens each stop word removed; 0 for a stop word that never occurs."""
     stops = normalized_stop_words(stop_words)
-    listed = bounded_stop_list(stop_words)
-    toks = words(lines, separators)
-    if listed is None:
-        hits = toks.join(stops, "word", "left_semi")
-    else:
-        hits = toks.where(F.col("word").isin(listed) if listed else F.lit(False))
+    hits = words(lines, separators).join(stops, "word", "left_semi")
     counts = hits.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return stops.join(counts, "word", "left_outer").select(
         "word", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
@@ -93,7 +60,7 @@ def format_counts(counts: DataFrame) -> DataFrame:
 
 def parse_counts(lines: DataFrame) -> DataFrame:
     """Read ``(word,count)`` lines back; a word may itself hold commas."""
-    pattern = r"^\((.*),(-?\d+)\)$"
+    pattern = r"(?s)^\((.*),(-?\d+)\)\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),

@@ -45,7 +45,10 @@ class CursorStore:
     def read(self) -> int:
         try:
             row = self.spark.read.parquet(self.path).agg(F.max("cursor").alias("c")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            # Only a log that does not exist yet means that nothing was published.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.start
         return self.start if row is None or row["c"] is None else int(row["c"])
 

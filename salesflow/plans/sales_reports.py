@@ -207,14 +207,14 @@ GROUP BY product_name
 
 
 def approx_customers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct customers per product (HyperLogLog++, 1% relative error).
+    """Estimated distinct customers per product (HyperLogLog sketch, about 1% error).
 
     The sketch is built per partition and merged, so the busiest product
-    costs one fixed-size sketch per map task.
+    costs one fixed-size sketch per map task.  Small groups are exact.
     """
     rows = _valid_lines(Tables(spark, tables_dir))
     return rows.groupBy("product_name").agg(
-        F.approx_count_distinct("customer_id", rsd=0.01).alias("customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(14))).alias("customers")
     )
 
 
