@@ -246,7 +246,13 @@ def link_similar(
     keys = stands.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
     meeting = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
     candidates = keys.join(meeting, "key").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
-    families = connected_components(candidates).withColumnRenamed("component", "family")
+    # Copies of one text meet the same few others in many bands.  Tying those
+    # others to the least of them leaves one edge per copy.
+    met = candidates.groupBy("a").agg(F.collect_set("b").alias("others"))
+    least = F.array_min("others")
+    edges = met.select(F.explode(F.transform(F.array_append("others", F.col("a")), lambda x: F.struct(
+        x.alias("a"), least.alias("b")))).alias("e")).select("e.a", "e.b").filter("a != b").distinct()
+    families = connected_components(edges).withColumnRenamed("component", "family")
 
     # Linked sets differ in size by a factor of at most 100 / percent, so
     # they lie in the same size class or in neighbouring ones.
