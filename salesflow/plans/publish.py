@@ -13,13 +13,14 @@ A failure before step 4 leaves the cursor where it was, so the next poll
 publishes the same increment again: delivery is at least once and never
 skips a row above the stored cursor.  ``run_publisher`` repeats the poll on
 a processing-time trigger (every 5 seconds by default) with Spark's
-streaming scheduler; the cursor lives in an append-only Parquet log on the
-shared file system, so a restarted publisher resumes from it.
+streaming scheduler; the cursor lives in a Parquet log on the shared file
+system, so a restarted publisher resumes from it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,19 +33,25 @@ from salesflow.operators import feed as ops
 from salesflow.session import work_dir
 from salesflow.sources import kafka
 from salesflow.sources.tables import Tables
+from salesflow.streaming.snapshots import file_system
 
 
 class CursorStore:
-    """The publish cursor as an append-only log of committed polls."""
+    """The publish cursor as a log of committed polls.
+
+    A store removes its own previous entry after writing the next one, so
+    the log holds one entry per start of the publisher, not one per poll.
+    """
 
     def __init__(self, spark: SparkSession, path: str, start: int = 0):
         self.spark = spark
         self.path = path
         self.start = start
+        self._written: str | None = None
 
     def read(self) -> int:
         try:
-            row = self.spark.read.parquet(self.path).agg(F.max("cursor").alias("c")).first()
+            row = self.spark.read.option("recursiveFileLookup", True).parquet(self.path).agg(F.max("cursor").alias("c")).first()
         except AnalysisException as error:
             # Only a log that does not exist yet means that nothing was published.
             if error.getCondition() != "PATH_NOT_FOUND":
@@ -54,9 +61,14 @@ class CursorStore:
 
     def commit(self, cursor: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
+        entry = f"{self.path.rstrip('/')}/poll-{uuid.uuid4().hex}"
         self.spark.createDataFrame(
             [(int(cursor), now)], "cursor bigint, committed_at timestamp"
-        ).coalesce(1).write.mode("append").parquet(self.path)
+        ).coalesce(1).write.parquet(entry)
+        if self._written is not None:
+            fs, previous = file_system(self.spark, self._written)
+            fs.delete(previous, True)
+        self._written = entry
 
 
 @dataclass

@@ -10,6 +10,7 @@ trigger instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.functions.text import NOTE_SEPARATORS
 from salesflow.session import work_dir
@@ -20,9 +21,8 @@ from salesflow.streaming.snapshots import read_latest
 DRAIN = orders.Trigger(available_now=True)
 
 
-def _run(queries: orders.Queries) -> orders.Queries:
+def _run(queries: orders.Queries) -> None:
     queries.await_all()
-    return queries
 
 
 def order_stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,10 @@ def order_stream_landing_by_event_date(spark: SparkSession, tables_dir: str) ->
     root = work_dir(spark, "order-landing-event-date")
     stream = Tables(spark, tables_dir).stream("order_messages")
     _run(orders.land_orders_by_event_date(stream, f"{root}/landed", f"{root}/checkpoints", DRAIN))
-    return orders.read_landed(spark, f"{root}/landed", orders.EVENT_DATE_SCHEMA)
+    # An empty creation time makes an empty partition value, which reads back as null.
+    return orders.read_landed(spark, f"{root}/landed", orders.EVENT_DATE_SCHEMA).withColumn(
+        "date_partition", F.coalesce("date_partition", F.lit(""))
+    )
 
 
 def order_stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,9 +66,9 @@ def order_stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows received by each of two independent sinks fed by one decoded stream."""
     root = work_dir(spark, "order-fanout")
     stream = Tables(spark, tables_dir).stream("order_messages")
-    qs = _run(orders.fan_out(stream, f"{root}/landed", f"{root}/checkpoints", DRAIN))
+    _run(orders.fan_out(stream, f"{root}/landed", f"{root}/checkpoints", DRAIN))
     file_rows = orders.read_landed(spark, f"{root}/landed", orders.EVENT_DATE_SCHEMA).count()
-    console_rows = orders.observed_rows(qs.handles["console"], "console_rows")
+    console_rows = orders.printed_rows(spark, f"{root}/checkpoints/console-rows")
     return spark.createDataFrame(
         [("file", file_rows), ("console", console_rows)], "sink string, rows bigint"
     )
@@ -76,7 +79,7 @@ def order_stream_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFram
     root = work_dir(spark, "order-hourly")
     stream = Tables(spark, tables_dir).stream("order_messages")
     _run(orders.hourly_totals(stream, f"{root}/totals", f"{root}/checkpoints", DRAIN))
-    return read_latest(spark, f"{root}/totals", orders.HOURLY_SCHEMA)
+    return read_latest(spark, f"{root}/totals", orders.HOURLY_SCHEMA, ["window_start"])
 
 
 def order_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def order_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "order-dedup")
     stream = Tables(spark, tables_dir).stream("order_messages")
     _run(orders.dedup_orders(stream, f"{root}/orders", f"{root}/checkpoints", DRAIN))
-    return read_latest(spark, f"{root}/orders", orders.DEDUP_SCHEMA)
+    return read_latest(spark, f"{root}/orders", orders.DEDUP_SCHEMA, ["order_id"])
 
 
 def order_stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +95,7 @@ def order_stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFr
     root = work_dir(spark, "order-customer-totals")
     stream = Tables(spark, tables_dir).stream("order_messages")
     _run(orders.customer_totals(stream, f"{root}/totals", f"{root}/checkpoints", DRAIN))
-    return read_latest(spark, f"{root}/totals", orders.CUSTOMER_TOTALS_SCHEMA)
+    return orders.read_customer_totals(spark, f"{root}/totals")
 
 
 def note_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,4 +104,4 @@ def note_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     _run(words.count_words_stream(t.stream("note_lines"), t.stop_words, NOTE_SEPARATORS,
                                   f"{root}/counts", f"{root}/checkpoints", DRAIN))
-    return read_latest(spark, f"{root}/counts", words.COUNTS_SCHEMA)
+    return read_latest(spark, f"{root}/counts", words.COUNTS_SCHEMA, ["word"])

@@ -3,8 +3,8 @@
 Every job takes a streaming DataFrame with the Kafka source's columns
 (``read_topic_stream`` on a cluster, or a captured topic replayed from
 files) and output and checkpoint locations.  Sinks are the file sink
-(exactly-once through its ``_spark_metadata`` log), the console sink, and
-versioned snapshots for stateful results.  A restart with the same
+(exactly-once through its ``_spark_metadata`` log), a console that prints on
+the executors, and files of changed groups for stateful results.  A restart with the same
 checkpoint resumes after the last committed micro-batch: nothing is
 repeated or lost.
 
@@ -16,15 +16,17 @@ customers), not with the number of messages.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.functions.money import MONEY_DECIMAL
+from salesflow.functions.money import money_sum
 from salesflow.operators import messages as msg
-from salesflow.streaming.snapshots import SnapshotSink
+from salesflow.streaming.snapshots import file_system, read_latest, write_changes
 
 LANDED_SCHEMA = (
     "kafka_key string, kafka_timestamp timestamp, order_id int, customer_id int, "
@@ -41,7 +43,7 @@ DEDUP_SCHEMA = (
     "kafka_key string, kafka_timestamp timestamp, order_id int, customer_id int, "
     "amount double, created_at string, partition int, offset bigint"
 )
-CUSTOMER_TOTALS_SCHEMA = "customer_id int, orders bigint, amount_total double"
+CUSTOMER_ORDERS_SCHEMA = "order_id int, customer_id int, amount double"
 
 
 @dataclass
@@ -84,11 +86,30 @@ def _start_json(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, par
     return trigger.apply(w).start()
 
 
-def _start_console(df: DataFrame, checkpoint: str, trigger: Trigger, name=None):
-    w = df.writeStream.format("console").outputMode("append").option("truncate", False)
-    w = w.option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
+def _start_console(df: DataFrame, checkpoint: str, trigger: Trigger, counts_path: str | None = None):
+    """Print every row as JSON, on the executor that has it.
+
+    No row is cut off or sent to the driver; a task that is run again prints
+    its rows again.  With ``counts_path``, each micro-batch leaves its id and
+    the number of its rows there, for ``printed_rows``.
+    """
+
+    def show(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.column(0).to_pylist():
+                print(row)
+            yield pa.RecordBatch.from_pydict({"rows": [len(batch)]})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        text = F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"})
+        shown = batch.select(text.alias("row")).mapInArrow(show, "rows long")
+        if counts_path is None:
+            shown.write.format("noop").mode("overwrite").save()
+        else:
+            count = shown.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+            count.select(F.lit(batch_id).cast("long").alias("batch_id"), "rows").write.mode("append").parquet(counts_path)
+
+    w = df.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(w).start()
 
 
@@ -144,28 +165,26 @@ def fan_out(
     """One decoded stream feeding a file query and a console query.
 
     Each query has its own checkpoint, so each keeps its own progress and
-    a failure of one neither stops nor rewinds the other.  Each counts the
-    rows it receives as an observed metric (``rows``) in its progress.
+    a failure of one neither stops nor rewinds the other.  The file sink's
+    rows can be counted in its files, those of the console with
+    ``printed_rows(spark, f"{checkpoint_root}/console-rows")``.
     """
     trigger = trigger or Trigger()
     decoded = msg.decode_messages(messages)
-    count = F.count(F.lit(1)).alias("rows")
-    to_file = decoded.observe("file_rows", count)
-    to_console = decoded.observe("console_rows", count)
     return Queries({
-        "file": _start_json(to_file, output_path, f"{checkpoint_root}/file", trigger),
-        "console": _start_console(to_console, f"{checkpoint_root}/console", trigger),
+        "file": _start_json(decoded, output_path, f"{checkpoint_root}/file", trigger),
+        "console": _start_console(decoded, f"{checkpoint_root}/console", trigger, f"{checkpoint_root}/console-rows"),
     })
 
 
-def observed_rows(query: StreamingQuery, metric: str) -> int:
-    """Sum of an observed ``rows`` metric over the query's recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        m = p.observedMetrics.get(metric) if p.observedMetrics else None
-        if m is not None and m["rows"] is not None:
-            total += int(m["rows"])
-    return total
+def printed_rows(spark: SparkSession, counts_path: str) -> int:
+    """Rows that a console query received, over all its micro-batches and restarts."""
+    fs, folder = file_system(spark, counts_path)
+    if not fs.exists(folder):
+        return 0
+    counts = spark.read.schema("batch_id long, rows long").parquet(counts_path)
+    # A batch that was run again has left its count twice.
+    return counts.groupBy("batch_id").agg(F.max("rows").alias("rows")).agg(F.sum("rows")).first()[0] or 0
 
 
 def replay_orders(
@@ -202,8 +221,9 @@ def replay_orders(
     return out
 
 
-def start_snapshots(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, sink=None):
-    w = df.writeStream.outputMode("complete").foreachBatch(sink or SnapshotSink(path))
+def start_changes(df: DataFrame, path: str, checkpoint: str, trigger: Trigger):
+    """Keep the result of a stateful stream; ``read_latest`` reads it."""
+    w = df.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, path))
     w = w.option("checkpointLocation", checkpoint)
     return trigger.apply(w).start()
 
@@ -214,8 +234,7 @@ def hourly_totals(
     """Messages and amount per one-hour window of message time; no row dropped as late."""
     rows = msg.decode_messages(messages)
     totals = msg.hourly_totals(rows)
-    return Queries({"snapshots": start_snapshots(totals, output_path, f"{checkpoint_root}/state",
-                                                  trigger or Trigger())})
+    return Queries({"changes": start_changes(totals, output_path, f"{checkpoint_root}/state", trigger or Trigger())})
 
 
 def _first_arrival_state(messages: DataFrame) -> DataFrame:
@@ -237,26 +256,23 @@ def dedup_orders(
     first = _first_arrival_state(messages).select("_r.kafka_key", "_r.kafka_timestamp", "order_id",
                                                   "_r.customer_id", "_r.amount", "_r.created_at",
                                                   "_r.partition", "_r.offset")
-    return Queries({"snapshots": start_snapshots(first, output_path, f"{checkpoint_root}/state",
-                                                  trigger or Trigger())})
+    return Queries({"changes": start_changes(first, output_path, f"{checkpoint_root}/state", trigger or Trigger())})
 
 
 def customer_totals(
     messages: DataFrame, output_path: str, checkpoint_root: str, trigger: Trigger | None = None
 ) -> Queries:
-    """Running orders and amount per customer, each order counted once (first arrival)."""
-    first = _first_arrival_state(messages)
-    snap = SnapshotSink(output_path)
-
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(F.col("_r.customer_id").alias("customer_id")).agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(F.col("_r.amount").cast(MONEY_DECIMAL)).cast("double").alias("amount_total"),
-        )
-        snap(totals, batch_id)
+    """Keep each order's customer and amount, from its first arrival, for ``read_customer_totals``."""
+    first = _first_arrival_state(messages).select("order_id", "_r.customer_id", "_r.amount")
+    return Queries({"changes": start_changes(first, output_path, f"{checkpoint_root}/state", trigger or Trigger())})
 
-    return Queries({"snapshots": start_snapshots(first, output_path, f"{checkpoint_root}/state",
-                                                  trigger or Trigger(), write_totals)})
+
+def read_customer_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Orders and amount per customer so far, each order counted once."""
+    first = read_latest(spark, path, CUSTOMER_ORDERS_SCHEMA, ["order_id"])
+    return first.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("amount_total")
+    )
 
 
 def read_landed(spark: SparkSession, path: str, schema: str = LANDED_SCHEMA) -> DataFrame:

@@ -1,51 +1,45 @@
-"""Versioned snapshots written from ``foreachBatch``: the sink of stateful streams.
-
-A stateful aggregation in complete mode emits its whole result every
-micro-batch.  ``SnapshotSink`` writes each batch's result to its own
-version folder ``v=<batch id>``; a rerun of the same batch after a failure
-rewrites the same folder, so the sink is idempotent, and a reader takes the
-newest version that finished (has a ``_SUCCESS`` marker).  Old versions can
-be expired by the caller's retention policy.
+"""Results of stateful streams, kept as the groups each micro-batch changed.
+
+A stateful aggregation in update mode emits only the groups that new
+messages touched.  ``write_changes`` puts those of one micro-batch in a
+folder ``v=<batch id>``; a rerun of the batch after a failure adds the same
+rows once more.  The current result is one newest row of each group, over
+all batches that finished, so nothing counts twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-class SnapshotSink:
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
+def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    batch.write.mode("append").parquet(f"{path.rstrip('/')}/v={batch_id:012d}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as an object of it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Path of the newest completed version under ``path``, or None."""
-    fs, root = _fs(spark, path)
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest micro-batch that finished writing, or None."""
+    fs, root = file_system(spark, path)
     if not fs.exists(root):
         return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or name > best:
-            best = name
-    return None if best is None else f"{path.rstrip('/')}/{best}"
-
-
-def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("v=")]
+    for folder in sorted(folders, key=lambda p: p.getName(), reverse=True):
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            return int(folder.getName()[2:])
+    return None
+
+
+def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest row per ``keys``; without a finished batch there are no rows."""
     version = latest_version(spark, path)
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version)
+    changes = spark.read.schema(f"{schema}, v long").parquet(path).filter(F.col("v") <= version)
+    row = F.struct(*[c for c in changes.columns if c != "v"])
+    return changes.groupBy(*keys).agg(F.max_by(row, "v").alias("newest")).select("newest.*")

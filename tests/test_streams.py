@@ -7,8 +7,10 @@ import os
 from collections import defaultdict
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesflow.functions.text import NOTE_SEPARATORS
 from salesflow.plans import stream_reports as r
@@ -163,7 +165,7 @@ def test_word_count_stream_over_batches_and_restart(spark, sf0001, scratch_dir):
         words.count_words_stream(stream, stops, NOTE_SEPARATORS, out, cp, drain).await_all()
     from salesflow.streaming.snapshots import read_latest
 
-    got = read_latest(spark, out, words.COUNTS_SCHEMA)
+    got = read_latest(spark, out, words.COUNTS_SCHEMA, ["word"])
     exp = _py_words(_lines(sf0001), NOTE_SEPARATORS, _stops(sf0001))
     _same(got, list(exp.items()), ["word", "count"])
 
@@ -176,3 +178,39 @@ def test_strict_landing_fails_on_corrupt(spark, sf0001, scratch_dir):
                             mode="FAILFAST", trigger=orders.Trigger(available_now=True))
     with pytest.raises(Exception, match="Malformed Avro"):
         qs.await_all()
+
+
+def _topic(folder, rows):
+    """Write one file per message of ``rows``: (offset, order id, customer id, amount)."""
+    os.makedirs(folder, exist_ok=True)
+    for offset, order_id, customer_id, amount in rows:
+        value = ref.encode((order_id, customer_id, amount, "2025-01-01 00:00:00"), ref.ORDER_KINDS)
+        message = {
+            "key": [str(order_id).encode()], "value": [value], "topic": ["orders"], "partition": pa.array([0], pa.int32()),
+            "offset": [offset], "timestamp": pa.array([1_735_689_600_000_000 + offset], pa.timestamp("us", "UTC")),
+            "timestampType": pa.array([0], pa.int32()),
+        }
+        pq.write_table(pa.table(message), os.path.join(folder, f"m-{offset:04d}.parquet"))
+
+
+def test_both_fanout_sinks_count_every_batch_of_a_long_run(spark, scratch_dir):
+    topic, out, cp = (os.path.join(scratch_dir, x) for x in ("topic", "out", "cp"))
+    for part in (range(0, 102), range(102, 105)):
+        _topic(topic, [(i, i, 1, 1.0) for i in part])
+        stream = kafka.read_captured_topic_stream(spark, topic, max_files_per_trigger=1)
+        orders.fan_out(stream, out, cp, orders.Trigger(available_now=True)).await_all()
+    assert orders.read_landed(spark, out, orders.EVENT_DATE_SCHEMA).count() == 105
+    assert orders.printed_rows(spark, f"{cp}/console-rows") == 105
+
+
+def test_stateful_streams_write_only_changed_groups(spark, scratch_dir):
+    topic, out, cp = (os.path.join(scratch_dir, x) for x in ("topic", "out", "cp"))
+    # The second run repeats order 1 and brings amounts that are no whole cents.
+    for rows in ([(0, 1, 7, 5.0), (1, 2, 8, 2.5)], [(2, 1, 7, 9.0), (3, 3, 8, 0.004), (4, 4, 8, 0.004), (5, 5, 9, 1e300)]):
+        _topic(topic, rows)
+        stream = kafka.read_captured_topic_stream(spark, topic)
+        orders.customer_totals(stream, out, cp, orders.Trigger(available_now=True)).await_all()
+    written = spark.read.parquet(out).groupBy("v").agg(F.collect_set("order_id").alias("ids")).collect()
+    assert 2 not in {r.v: r.ids for r in written}[1]
+    got = {r.customer_id: (r.orders, r.amount_total) for r in orders.read_customer_totals(spark, out).collect()}
+    assert got == {7: (1, 5.0), 8: (3, pytest.approx(2.508)), 9: (1, 1e300)}

@@ -1,12 +1,14 @@
 """Valid but unusual messages, words and logs, with hand-worked results."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from salesflow.functions.money import money_sum
 from salesflow.operators import messages, sales, words
 from salesflow.plans import sales_reports
 from salesflow.plans.publish import CursorStore
@@ -66,3 +68,22 @@ def test_order_amount_quantiles_have_the_right_rank(spark, sf001):
     for value, share in zip(row, (0.5, 0.9, 0.99)):
         below, upto = amounts.filter(F.col("amount") < value).count(), amounts.filter(F.col("amount") <= value).count()
         assert below / total <= share + 0.01 and upto / total >= share - 0.01
+
+
+def test_cursor_log_stays_small_over_many_polls_and_a_restart(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "cursor")
+    for first in (1, 5):
+        store = CursorStore(spark, path)
+        for cursor in range(first, first + 4):
+            store.commit(cursor)
+            assert store.read() == cursor
+    assert len(os.listdir(path)) == 2
+
+
+def test_sums_keep_amounts_that_are_no_whole_cents(spark):
+    rows = [("cents", 0.1), ("cents", 0.2), ("parts", 0.004), ("parts", 0.004), ("large", 1e300), ("large", 1.0),
+            ("nan", float("nan")), ("nan", 1.0), ("null", None), ("some", None), ("some", 2.0)]
+    df = spark.createDataFrame(rows, "k string, amount double")
+    got = dict(map(tuple, df.groupBy("k").agg(money_sum("amount")).collect()))
+    assert math.isnan(got.pop("nan"))
+    assert got == {"cents": 0.3, "parts": 0.008, "large": 1e300, "null": None, "some": 2.0}
