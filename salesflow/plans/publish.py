@@ -124,19 +124,33 @@ def kafka_publisher(bootstrap: str, topic: str) -> Callable[[DataFrame], None]:
     return lambda messages: kafka.write_topic(messages, bootstrap, topic)
 
 
-def order_feed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the feed from cursor 0 into a captured topic and return its messages."""
+def _publish_from_start(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Publish the whole feed into a captured topic; returns the paths of topic and rejects."""
     root = work_dir(spark, "order-publish")
-    topic, cursor_log, rejects = f"{root}/topic", f"{root}/cursor", f"{root}/rejects"
-    feed = Tables(spark, tables_dir).order_feed
+    topic, rejects = f"{root}/topic", f"{root}/rejects"
     publish_once(
         spark,
-        feed,
-        CursorStore(spark, cursor_log),
+        Tables(spark, tables_dir).order_feed,
+        CursorStore(spark, f"{root}/cursor"),
         lambda m: kafka.append_messages(m, topic),
         lambda r: r.write.mode("append").parquet(rejects),
     )
-    try:
-        return spark.read.schema("key string, value binary").parquet(topic)
-    except AnalysisException:
-        return spark.createDataFrame([], "key string, value binary")
+    return topic, rejects
+
+
+def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a run wrote to ``path``; nothing if it had no rows to handle."""
+    fs, folder = file_system(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
+
+
+def order_feed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the feed from cursor 0 into a captured topic and return its messages."""
+    topic, _ = _publish_from_start(spark, tables_dir)
+    return _read_written(spark, topic, "key string, value binary")
+
+
+def order_feed_publish_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders that a publish run could not encode, as it reported them, with the column at fault."""
+    _, rejects = _publish_from_start(spark, tables_dir)
+    return _read_written(spark, rejects, "order_id long, column string")

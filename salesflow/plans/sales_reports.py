@@ -514,3 +514,22 @@ def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("rows"))
         .where(F.col("spellings") > 1)
     )
+
+
+def totals_by_normalized_name(sales: DataFrame) -> DataFrame:
+    """Exact-name product totals beside those of all spellings of the name.
+
+    Only one row per exact name is normalized and grouped again.
+    """
+    exact = ops.product_totals(sales).withColumn("normalized_name", normalized_name(F.col("product_name")))
+    together = exact.groupBy(F.col("normalized_name").alias("n")).agg(
+        F.sum("total_quantity").alias("normalized_quantity"),
+        money_sum("total_revenue").alias("normalized_revenue"),
+        F.count(F.lit(1)).alias("spellings"),
+    )
+    return exact.join(together, F.col("normalized_name").eqNullSafe(F.col("n"))).drop("n")
+
+
+def product_report_by_normalized_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What spelling variants split: product totals by exact and by normalized name."""
+    return totals_by_normalized_name(Tables(spark, tables_dir).sales_snapshot)

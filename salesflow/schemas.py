@@ -88,6 +88,7 @@ STOP_WORDS = _struct(("word", STR))
 
 TABLES: dict[str, T.StructType] = {
     "shoppers": SHOPPERS,
+    "shoppers_later": SHOPPERS,
     "purchase_orders": PURCHASE_ORDERS,
     "order_lines": ORDER_LINES,
     "sales_snapshot": SALES_TABLE,
