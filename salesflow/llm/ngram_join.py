@@ -9,9 +9,12 @@ bitmaps and the range of their sizes, and a traversal of the tree against
 itself skips pairs of nodes whose bitmaps share too few bits for any link.
 
 A family of any size is cut into blocks that fit one task.  Blocks are
-linked in two more passes: representatives visit all blocks whose sizes
-allow a link, and then so does every document that is still outside the
-largest component of its family.  No pair of texts is left out.
+linked in two more passes: representatives visit other blocks, and then so
+does every document that is still outside the largest component of its
+family.  A document visits only blocks where another one has one of its
+rarest n-grams, which linked sets always share; so texts that have just a
+common passage do not meet again.  The visitors of a block are cut into
+parts that fit one task, too.  No pair of texts is left out.
 """
 
 from __future__ import annotations
@@ -188,9 +191,10 @@ def _fingerprints(docs: DataFrame, n: int, threshold: float) -> DataFrame:
 def _link_blocks(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Connect the documents that meet in a block.
 
-    ``rows`` has ``family, block, doc_id, label, text``.  Returns ``doc_id,
-    label, merged``, where ``merged`` is the smallest label that the
-    document's label is linked to within the block.
+    ``rows`` has ``family, block, part, doc_id, label, text``; documents meet
+    if they agree in the first three.  Returns ``doc_id, label, merged``,
+    where ``merged`` is the smallest label that the document's label is
+    linked to there.
     """
     arrow = pa.schema([("doc_id", pa.int64()), ("label", pa.int64()), ("merged", pa.int64())])
 
@@ -201,19 +205,64 @@ def _link_blocks(rows: DataFrame, n: int, percent: int) -> DataFrame:
 
         here, ids, labels, sets = None, [], [], []
         for batch in batches:
-            for family, block, doc_id, label, text in zip(*batch.columns, strict=True):
-                if here != (family, block):
+            for *place, doc_id, label, text in zip(*batch.columns, strict=True):
+                if here != place:
                     if ids:
                         yield linked(ids, labels, sets)
-                    here, ids, labels, sets = (family, block), [], [], []
+                    here, ids, labels, sets = place, [], [], []
                 ids.append(doc_id.as_py())
                 labels.append(label.as_py())
                 sets.append(ngram_set(text.as_py(), n))
         if ids:
             yield linked(ids, labels, sets)
 
-    dealt = rows.select("family", "block", "doc_id", "label", "text").repartition("family", "block")
-    return dealt.sortWithinPartitions("family", "block").mapInArrow(connect, "doc_id long, label long, merged long")
+    place = ["family", "block", "part"]
+    dealt = rows.select(*place, "doc_id", "label", "text").repartition(*place)
+    return dealt.sortWithinPartitions(*place).mapInArrow(connect, "doc_id long, label long, merged long")
+
+
+def _common_ngrams(texts: DataFrame, n: int, most: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` n-grams that the most of ``texts`` have, sorted, and how many have each."""
+    arrow = pa.schema([("ngram", pa.int64())])
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(ngram_set(text.as_py(), n).view(np.int64))], schema=arrow)
+
+    times = texts.select("text").mapInArrow(read, "ngram long").groupBy("ngram").agg(F.count(F.lit(1)).alias("times"))
+    found = times.filter("times > 1").orderBy(F.desc("times"), "ngram").limit(most).toArrow()
+    ngrams = found.column("ngram").to_numpy().view(np.uint64)
+    order = np.argsort(ngrams)
+    return ngrams[order], found.column("times").to_numpy()[order]
+
+
+def rarest(grams: np.ndarray, percent: int, common: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """So many of the rarest of ``grams`` that linked sets have one of them in common.
+
+    A linked set shares at least ``percent`` % of its n-grams, so the first
+    shared one, in any order that all sets follow, comes before the rest of
+    those.  ``common`` and ``times`` only make that order a useful one.
+    """
+    rank = np.zeros(len(grams), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+        rank = np.where(common[at] == grams, times[at], 0)
+    return grams[np.lexsort((grams, rank))[: len(grams) + 1 - -(-percent * len(grams) // 100)]]
+
+
+def _rare_ngrams(texts: DataFrame, sample: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id, key`` for the rarest n-grams of ``texts``, as far as ``sample`` tells."""
+    common, times = _common_ngrams(sample, n)
+    arrow = pa.schema([("doc_id", pa.int64()), ("key", pa.int64())])
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                keys = rarest(ngram_set(text.as_py(), n), percent, common, times).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), doc_id)), pa.array(keys)], schema=arrow)
+
+    return texts.select("doc_id", "text").mapInArrow(read, "doc_id long, key long")
 
 
 def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -261,15 +310,15 @@ def link_similar(
         "size_class", size_class
     )
     amounts = members.groupBy("family").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("ngrams"))
-    blocks = amounts.select("family", F.greatest(
-        F.ceil(F.col("docs") / block_docs), F.ceil(F.col("ngrams") / block_ngrams)).alias("blocks"))
+    needed = F.greatest(F.ceil(F.col("docs") / block_docs), F.ceil(F.col("ngrams") / block_ngrams))
+    blocks = amounts.select("family", F.col("docs").alias("family_docs"), needed.alias("blocks"))
     spot: Column = F.when(F.col("blocks") == 1, 0).otherwise(
         F.col("size_class") * F.col("blocks") + F.pmod(F.xxhash64("node"), F.col("blocks"))
     )
     members = stored(
         members.join(blocks, "family").select(
-            "family", "size_class", "blocks", spot.alias("block"), F.col("node").alias("doc_id"),
-            F.col("node").alias("label"),
+            "family", "family_docs", "size_class", "n_shingles", "blocks", spot.alias("block"), F.lit(0).cast("long").alias("part"),
+            F.col("node").alias("doc_id"), F.col("node").alias("label"),
         ),
         "ngram-families",
     )
@@ -281,7 +330,7 @@ def link_similar(
     large = labels.filter("blocks > 1")
     if not large.isEmpty():
         labels = labels.filter("blocks = 1").select("doc_id", "label").unionByName(
-            _link_across(stored(large, "ngram-large"), texts, n, percent).select("doc_id", "label")
+            _link_across(stored(large, "ngram-large"), texts, n, percent, needed).select("doc_id", "label")
         )
     components = labels.select(F.col("doc_id").alias("first_id"), F.col("label").alias("component_id"))
     found = firsts.join(components, "first_id", "left").select(
@@ -296,24 +345,41 @@ def link_similar(
     )
 
 
-def _link_across(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _link_across(members: DataFrame, texts: DataFrame, n: int, percent: int, needed: Column) -> DataFrame:
     """Link documents of families that fill several blocks.
 
-    First one document of each component visits the other blocks, which
-    unites nearly all of a family; then every document outside the largest
-    component does.  Of two linked documents in different components one is
-    always outside the largest, so its visit finds the link.
+    First one document of each component visits the other blocks where it
+    may have a link, which unites nearly all of a family; then every
+    document outside the largest component does.  Of two linked documents in
+    different components one is always outside the largest, so its visit
+    finds the link.  ``needed`` is the number of tasks for ``docs`` visitors
+    with ``ngrams`` n-grams.
     """
-    blocks = stored(members.select("family", "size_class", "block").distinct(), "ngram-blocks")
-    texts = texts.select("doc_id", "text")
+    texts = texts.join(members.select("doc_id"), "doc_id", "left_semi").select("doc_id", "family_docs", "text")
+    # A few hundred documents of a family show which n-grams are common in it.
+    one_in = F.ceil(F.col("family_docs") / 512)
+    sample = texts.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), one_in) == 0)
+    keys = stored(_rare_ngrams(texts, sample, n, percent), "ngram-keys")
+    texts = texts.drop("family_docs")
+    spots = keys.join(members, "doc_id").groupBy("family", "key", "size_class", "block").agg(F.count(F.lit(1)).alias("n"))
+    # A key that only one document has leads nowhere.
+    several = spots.groupBy("family", "key").agg(F.sum("n").alias("n")).filter("n > 1").select("family", "key")
+    spots = stored(spots.drop("n").join(several, ["family", "key"]), "ngram-blocks")
 
     def visit(members: DataFrame, visitors: DataFrame) -> DataFrame:
-        near = visitors.select("family", "doc_id", "label", F.col("block").alias("home"), F.explode(
-            F.array(F.col("size_class") - 1, F.col("size_class"), F.col("size_class") + 1)).alias("size_class"))
-        away = near.join(blocks, ["family", "size_class"]).filter("block != home")
-        met = away.select("family", "block").distinct()
-        home = members.join(met, ["family", "block"], "left_semi")
-        columns = ["family", "block", "doc_id", "label"]
+        near = keys.join(visitors, "doc_id").select(
+            "family", "key", "doc_id", "label", "n_shingles", F.col("block").alias("home"),
+            F.col("size_class").alias("own_class"),
+        )
+        away = near.join(spots, ["family", "key"]).filter("block != home and abs(size_class - own_class) <= 1")
+        away = stored(away.select("family", "block", "doc_id", "label", "n_shingles").distinct(), "ngram-visits")
+        amounts = away.groupBy("family", "block").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("ngrams"))
+        parts = amounts.select("family", "block", needed.alias("parts"))
+        columns = ["family", "block", "part", "doc_id", "label"]
+        home = members.drop("part").join(parts, ["family", "block"]).withColumn(
+            "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        away = away.join(parts, ["family", "block"]).withColumn(
+            "part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts")))
         rows = home.select(*columns).unionByName(away.select(*columns)).join(texts, "doc_id")
         links = stored(_link_blocks(rows, n, percent), "ngram-links")
         return stored(_relabelled(members, links), "ngram-large")

@@ -62,6 +62,25 @@ def test_similar_texts_match_all_pairs(spark, block_docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(texts, 4, 85)
 
 
+def test_a_common_passage_does_not_multiply_the_work(spark, monkeypatch):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(5_000)]
+    passage = draw.choices(words, k=70)
+    texts = [" ".join(passage + draw.choices(words, k=60)) for _ in range(300)]
+    texts += [f"{t} end" for t in texts[::10]]
+    link, dealt = ngram_join._link_blocks, []
+
+    def counted(rows, *options):
+        place = [c for c in rows.columns if c in ("family", "block", "part")]
+        dealt.extend(r["count"] for r in rows.groupBy(*place).count().collect())
+        return link(rows, *options)
+
+    monkeypatch.setattr(ngram_join, "_link_blocks", counted)
+    got = ngram_join.link_similar(_docs(spark, texts), n=4, percent=80, block_docs=8).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(texts, 4, 80)
+    assert max(dealt) < 50 and sum(dealt) < 5 * len(texts)
+
+
 def test_empty_tables(spark):
     empty = _docs(spark, [])
     assert exact_dedup.find_copies(empty).count() == 0
