@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.llm import exact_dedup, mixing, ngram_join, packing, quality_rules
-from salesflow.llm.common import read_corpus, stored
+from salesflow.llm.common import in_file_order, read_corpus, stored
 from salesflow.llm.queries import tokenizer_file
 
 
@@ -36,8 +36,11 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into training windows, ids included."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Tokenise the documents and pack them into training windows, ids included.
+
+    Sequence ids follow the mixed order, which only the files of ``docs`` hold.
+    """
+    return packing.pack_documents(in_file_order(docs), tokenizer_file())
 
 
 STAGES = [

@@ -57,6 +57,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """``rows``, just read from files that Spark wrote, in the order in which they were written.
+
+    A plain scan takes large files first, whatever their place.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    placed = rows.select("*", F.struct(number, name, F.col("_metadata.row_index")).alias("written_place"))
+    return placed.sort("written_place").drop("written_place")
+
+
 # A bitmap aggregate holds this many bits in 4 KB.
 _BITMAP_BITS = 32768
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesflow.llm import mixing, packing, personal_data, quality_rules, toxicity
 from salesflow.llm.queries import tokenizer_file
 
@@ -111,6 +112,16 @@ def test_all_rows_are_mixed(spark):
     assert ordered.columns == docs.columns and ordered.count() == 500
 
 
+def test_packing_keeps_the_order_of_the_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "tokenizer_file", lambda: "")
+    monkeypatch.setattr(packing, "pack_documents", lambda docs, _: docs)
+    docs = spark.range(0, 400, 1, 4).selectExpr("id as doc_id", "repeat(sha2(string(id), 256), int(id div 100) + 1) as text")
+    docs.write.parquet(f"{scratch_dir}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "")
+    assert packed.columns == ["doc_id", "text"]
+    assert [r.doc_id for r in packed.collect()] == list(range(400))
+
+
 def test_packing_round_trip(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
