@@ -1,33 +1,40 @@
 """Interleave sources by target weight with proportionate-fair scheduling.
 
-Each source's rows are cut into blocks of equal text volume.  A source of
-weight w releases its k-th block at floor((k-1)/w) and must place it by
-ceil(k/w); always taking the released block with the earliest deadline
-keeps every source within one block of its target share at every point of
-the sequence.  With weights that are fractions of ``period`` slots, the
-schedule repeats after one period: the driver works out that one period,
-and Spark places any number of blocks by arithmetic.
+Each source's rows are cut into blocks of equal text volume.  The sequence
+is scheduled in periods.  At the end of each period every source has its
+exact share of all slots so far, rounded to a whole block, so rounding never
+adds up.  Within a period, a source with n of its slots must place its k-th
+block in the k-th n-th of it; taking the block that is due first keeps it
+less than one block from an even course, and so less than two from its
+target share at every point.  Sources too small for a slot in every period
+share the slots of a group, which are dealt out in the same way; each such
+step can add up to two blocks.  Any period can be worked out by itself, so
+Spark tasks schedule them side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+from functools import lru_cache
 from heapq import heappop, heappush
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import stored
 
 
-def one_period(slots: dict[str, int]) -> list[tuple[str, int, int]]:
+def one_period[S: (str, int)](slots: dict[S, int]) -> list[tuple[S, int, int]]:
     """(source, block, slot) for a schedule in which ``slots[s]`` of all slots go to s."""
     period = sum(slots.values())
-    released: dict[int, list[tuple[int, str, int]]] = {}
+    released: dict[int, list[tuple[int, S, int]]] = {}
     for source, share in slots.items():
         for k in range(share):
             due = -(-(k + 1) * period // share)
             released.setdefault(k * period // share, []).append((due, source, k))
-    waiting: list[tuple[int, str, int]] = []
+    waiting: list[tuple[int, S, int]] = []
     placed = []
     for slot in range(period):
         for block in released.get(slot, ()):
@@ -37,19 +44,69 @@ def one_period(slots: dict[str, int]) -> list[tuple[str, int, int]]:
     return placed
 
 
-def share_slots(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole slots per source, at least one each, by largest remainder."""
-    if not weights or min(weights.values()) <= 0:
-        raise ValueError("every source needs a positive target weight")
-    if period < len(weights):
-        raise ValueError("the period needs a slot for every source")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    left = period - sum(slots.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:left]:
-        slots[s] += 1
-    return slots
+class Schedule:
+    """The slot of any block of any source, for exact target weights."""
+
+    def __init__(self, weights: dict[str, float], period: int):
+        if not weights or min(weights.values()) <= 0:
+            raise ValueError("every source needs a positive target weight")
+        self.period = max(period, 2 * len(weights))
+        exact = {s: Fraction(w) for s, w in weights.items()}
+        scale = max(w.denominator for w in exact.values())  # all are powers of two
+        rest = sorted(((int(w * scale), s) for s, w in exact.items()), reverse=True)
+        # Per level the shares of its sources and, last, of all smaller ones.
+        self.levels: list[list[int]] = []
+        self.places: dict[str, tuple[int, int]] = {}
+        while rest:
+            total = sum(n for n, _ in rest)
+            own = [x for x in rest if x[0] * self.period >= total]
+            self.places |= {s: (len(self.levels), i) for i, (_, s) in enumerate(own)}
+            rest = rest[len(own) :]
+            self.levels.append([n for n, _ in own] + [sum(n for n, _ in rest)])
+        self.placed_before = lru_cache(64)(self._placed_before)
+        self.slots_in = lru_cache(16)(self._slots_in)
+
+    def _placed_before(self, level: int, p: int) -> list[int]:
+        """Blocks of each member before period ``p``: its share, rounded down or up."""
+        shares = self.levels[level]
+        parts = [divmod(n * self.period * p, sum(shares)) for n in shares]
+        counts = [whole for whole, _ in parts]
+        # Only members with a slot in every period may round up, or they might have to give one back.
+        most = sorted(range(len(shares) - 1), key=lambda i: (-parts[i][1], i))
+        for i in most[: self.period * p - sum(counts)]:
+            counts[i] += 1
+        return counts
+
+    def _slots_in(self, level: int, p: int) -> list[list[int]]:
+        """The slots of each member in period ``p``."""
+        before, after = self.placed_before(level, p), self.placed_before(level, p + 1)
+        slots: list[list[int]] = [[] for _ in before]
+        for i, _, slot in one_period({i: b - a for i, (a, b) in enumerate(zip(before, after, strict=True))}):
+            slots[i].append(self.period * p + slot)
+        return slots
+
+    def _window(self, level: int, i: int, block: int) -> tuple[int, int, int]:
+        shares = self.levels[level]
+        total, each = sum(shares), shares[i] * self.period
+        if i == len(shares) - 1:
+            p = -(-(block + 1) * total // each) - 1
+        else:
+            p = max(0, block * total // each - 1)
+            while self.placed_before(level, p + 1)[i] <= block:
+                p += 1
+        own, k = self.slots_in(level, p)[i], block - self.placed_before(level, p)[i]
+        start = self.period * p
+        return start + k * self.period // len(own), own[k], start - (-(k + 1) * self.period // len(own))
+
+    def place(self, source: str, block: int) -> tuple[int, int, int]:
+        """Release, slot and deadline: the block lies from the first on, before the last."""
+        level, i = self.places[source]
+        release, slot, deadline = self._window(level, i, block)
+        for above in reversed(range(level)):
+            group = len(self.levels[above]) - 1
+            release, slot, last = (self._window(above, group, x)[1] for x in (release, slot, deadline - 1))
+            deadline = last + 1
+        return release, slot, deadline
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.7) -> dict[str, float]:
@@ -62,15 +119,23 @@ def tempered_weights(docs: DataFrame, power: float = 0.7) -> dict[str, float]:
     return {r["source"]: float(r["v"]) ** power for r in docs.groupBy(source).agg(volume.alias("v")).collect()}
 
 
-def _schedule(slots: dict[str, int]) -> Column:
-    """Map from (source, block within the period) to the slot, as a literal."""
-    rows: dict[str, list[int]] = {}
-    for source, _, slot in one_period(slots):
-        rows.setdefault(source, []).append(slot)
-    return F.create_map(*[
-        part for source, own in rows.items()
-        for part in (F.lit(source), F.from_json(F.lit(str(own)), "array<int>"))
-    ])
+def _scheduled(blocks: DataFrame, weights: dict[str, float], period: int) -> DataFrame:
+    """``source, block, release, slot, deadline`` for every row of ``blocks`` (``source, block``)."""
+    arrow = pa.schema([("source", pa.string())] + [(c, pa.int64()) for c in ("block", "release", "slot", "deadline")])
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schedule = Schedule(weights, period)
+        for batch in batches:
+            rows = [(s, k, *schedule.place(s, k)) for s, k in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+            if rows:
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+
+    # Blocks of the same period go to the same task, one after the other.
+    shares = blocks.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    turns = blocks.join(shares, "source").withColumn("turn", F.col("block") / F.col("weight"))
+    dealt = turns.repartitionByRange("turn").sortWithinPartitions("turn").select("source", "block")
+    return dealt.mapInArrow(place, "source string, block long, release long, slot long, deadline long")
 
 
 def mix_sources(
@@ -99,7 +164,6 @@ def mix_sources(
     volume of the source before the row).  Order by ``slot, start, doc_id``
     to read the sequence.
     """
-    slots = share_slots(weights, period)
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     buckets = max(1, docs.count() // rows_per_bucket)
     rows = docs.select(
@@ -110,7 +174,11 @@ def mix_sources(
     ).withColumn("bucket", F.pmod("drawn", F.lit(buckets)))
     sums = rows.groupBy("source", "bucket").agg(F.sum("volume").alias("bucket_volume"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("source", "bucket", F.coalesce(F.sum("bucket_volume").over(before), F.lit(0)).alias("before"))
+    sums = sums.select("source", "bucket", F.coalesce(F.sum("bucket_volume").over(before), F.lit(0)).alias("before"), "bucket_volume")
+    sums = stored(sums, "source-volumes")
+    last = F.col("before") + F.col("bucket_volume") - 1
+    blocks = sums.select("source", F.explode(F.sequence(
+        F.floor(F.col("before") / block_chars), F.floor(last / block_chars))).alias("block")).distinct()
     within = (
         Window.partitionBy("source", "bucket")
         .orderBy("drawn", "doc_id", "volume")
@@ -122,17 +190,8 @@ def mix_sources(
         .withColumn("start", F.col("before") + F.col("inside"))
         .withColumn("block", F.floor(F.col("start") / block_chars).cast("long"))
     )
-    share = F.create_map(*[F.lit(x) for s, n in slots.items() for x in (s, n)])[F.col("source")]
-    k, n = F.col("block"), F.col("share")
-    own_slots = _schedule(slots)[F.col("source")]
-    return placed.withColumn("share", share).select(
-        "doc_id",
-        "source",
-        "block",
-        F.expr(f"block * {period} div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-        (F.floor(k / n) * period + F.get(own_slots, F.pmod(k, n).cast("int"))).cast("long").alias("slot"),
-        "start",
+    return placed.join(_scheduled(blocks, weights, period), ["source", "block"], "left").select(
+        "doc_id", "source", "block", "release", "deadline", "slot", "start"
     )
 
 

@@ -91,7 +91,7 @@ def test_scores_cover_odd_texts(spark):
 
 
 def test_every_source_keeps_to_its_share():
-    slots = mixing.share_slots({"a": 5, "b": 3, "c": 1.5, "d": 0.5}, 97)
+    slots = {"a": 47, "b": 29, "c": 15, "d": 6}
     seen = Counter()
     for source, block, slot in sorted(mixing.one_period(slots), key=lambda x: x[2]):
         assert block == seen[source]
@@ -101,6 +101,20 @@ def test_every_source_keeps_to_its_share():
     assert seen == slots
 
 
+@pytest.mark.parametrize("others", [19, 899, 1500])
+def test_rounding_of_shares_never_adds_up(others):
+    weights = {"large": 0.3, "tiny": 1e-7} | {f"s{i}": 0.7 / others for i in range(others)}
+    schedule, total = mixing.Schedule(weights, 1000), sum(weights.values())
+    for source in ("large", "s0", "s7"):
+        share = weights[source] / total
+        for block in [*range(50), *range(100_000, 100_050)]:
+            release, slot, deadline = schedule.place(source, block)
+            assert release <= slot < deadline
+            assert abs(block + 1 - (slot + 1) * share) < 2
+    slots = [schedule.place(s, k)[1] for s in weights for k in range(3)]
+    assert len(set(slots)) == len(slots)
+
+
 def test_all_rows_are_mixed(spark):
     rows = [(i, None if i % 7 == 0 else "x" * (i % 50), None if i % 11 == 0 else f"s{i % 3}", 1) for i in range(500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot int")
