@@ -1,159 +1,147 @@
 """Interleave sources by target weight with proportionate-fair scheduling.
 
-Each source's rows are cut into blocks of equal text volume.  The sequence
-is scheduled in periods.  At the end of each period every source has its
-exact share of all slots so far, rounded to a whole block, so rounding never
-adds up.  Within a period, a source with n of its slots must place its k-th
-block in the k-th n-th of it; taking the block that is due first keeps it
-less than one block from an even course, and so less than two from its
-target share at every point.  Sources too small for a slot in every period
-share the slots of a group, which are dealt out in the same way; each such
-step can add up to two blocks.  Any period can be worked out by itself, so
-Spark tasks schedule them side by side.
+Each source's rows are cut into blocks of equal text volume.  A source with
+the share w of all slots may place its block k from slot k/w on and must
+have placed it before slot (k+1)/w; of the blocks that may be placed, the
+one due first comes next.  One slot after the other is filled that way, and
+every source stays less than one block from its exact share at all times.
+
+Which block gets which slot is worked out for all slots together.  Blocks
+due early never give way to blocks due late, so the slots that the early
+half takes follow from release times alone: one for each block released so
+far, unless slots went by while none was waiting.  The late half gets the
+slots left over.  Both halves are then halved again in the same way, until
+all blocks of a part are due together and take its slots in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from fractions import Fraction
-from functools import lru_cache
-from heapq import heappop, heappush
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import stored
 
+# Shares are whole numbers out of about this many, so that windows are exact.
+_PARTS = 10**18
+_LEAST_PARTS = 10**6
+# Halvings between two writes of the schedule, which keep its plan short.
+_HALVINGS = 6
+
 
-def one_period[S: (str, int)](slots: dict[S, int]) -> list[tuple[S, int, int]]:
-    """(source, block, slot) for a schedule in which ``slots[s]`` of all slots go to s."""
-    period = sum(slots.values())
-    released: dict[int, list[tuple[int, S, int]]] = {}
-    for source, share in slots.items():
-        for k in range(share):
-            due = -(-(k + 1) * period // share)
-            released.setdefault(k * period // share, []).append((due, source, k))
-    waiting: list[tuple[int, S, int]] = []
-    placed = []
-    for slot in range(period):
-        for block in released.get(slot, ()):
-            heappush(waiting, block)
-        _, source, k = heappop(waiting)
-        placed.append((source, k, slot))
-    return placed
-
-
-class Schedule:
-    """The slot of any block of any source, for exact target weights."""
-
-    def __init__(self, weights: dict[str, float], period: int):
-        if not weights or min(weights.values()) <= 0:
-            raise ValueError("every source needs a positive target weight")
-        self.period = max(period, 2 * len(weights))
-        exact = {s: Fraction(w) for s, w in weights.items()}
-        scale = max(w.denominator for w in exact.values())  # all are powers of two
-        rest = sorted(((int(w * scale), s) for s, w in exact.items()), reverse=True)
-        # Per level the shares of its sources and, last, of all smaller ones.
-        self.levels: list[list[int]] = []
-        self.places: dict[str, tuple[int, int]] = {}
-        while rest:
-            total = sum(n for n, _ in rest)
-            own = [x for x in rest if x[0] * self.period >= total]
-            self.places |= {s: (len(self.levels), i) for i, (_, s) in enumerate(own)}
-            rest = rest[len(own) :]
-            self.levels.append([n for n, _ in own] + [sum(n for n, _ in rest)])
-        self.placed_before = lru_cache(64)(self._placed_before)
-        self.slots_in = lru_cache(16)(self._slots_in)
-
-    def _placed_before(self, level: int, p: int) -> list[int]:
-        """Blocks of each member before period ``p``: its share, rounded down or up."""
-        shares = self.levels[level]
-        parts = [divmod(n * self.period * p, sum(shares)) for n in shares]
-        counts = [whole for whole, _ in parts]
-        # Only members with a slot in every period may round up, or they might have to give one back.
-        most = sorted(range(len(shares) - 1), key=lambda i: (-parts[i][1], i))
-        for i in most[: self.period * p - sum(counts)]:
-            counts[i] += 1
-        return counts
-
-    def _slots_in(self, level: int, p: int) -> list[list[int]]:
-        """The slots of each member in period ``p``."""
-        before, after = self.placed_before(level, p), self.placed_before(level, p + 1)
-        slots: list[list[int]] = [[] for _ in before]
-        for i, _, slot in one_period({i: b - a for i, (a, b) in enumerate(zip(before, after, strict=True))}):
-            slots[i].append(self.period * p + slot)
-        return slots
-
-    def _window(self, level: int, i: int, block: int) -> tuple[int, int, int]:
-        shares = self.levels[level]
-        total, each = sum(shares), shares[i] * self.period
-        if i == len(shares) - 1:
-            p = -(-(block + 1) * total // each) - 1
-        else:
-            p = max(0, block * total // each - 1)
-            while self.placed_before(level, p + 1)[i] <= block:
-                p += 1
-        own, k = self.slots_in(level, p)[i], block - self.placed_before(level, p)[i]
-        start = self.period * p
-        return start + k * self.period // len(own), own[k], start - (-(k + 1) * self.period // len(own))
-
-    def place(self, source: str, block: int) -> tuple[int, int, int]:
-        """Release, slot and deadline: the block lies from the first on, before the last."""
-        level, i = self.places[source]
-        release, slot, deadline = self._window(level, i, block)
-        for above in reversed(range(level)):
-            group = len(self.levels[above]) - 1
-            release, slot, last = (self._window(above, group, x)[1] for x in (release, slot, deadline - 1))
-            deadline = last + 1
-        return release, slot, deadline
-
-
-def tempered_weights(docs: DataFrame, power: float = 0.7) -> dict[str, float]:
-    """Target weights from each source's text volume, with small sources raised.
-
-    One number per source reaches the driver; a null source is named ``""``.
+def tempered_weights(docs: DataFrame, power: float = 0.7) -> DataFrame:
+    """``source, weight`` from each source's text volume, with small sources raised.
+
+    A null source is named ``""``.
     """
     volume = F.sum(F.coalesce(F.char_length("text"), F.lit(0)) + 1)
     source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
-    return {r["source"]: float(r["v"]) ** power for r in docs.groupBy(source).agg(volume.alias("v")).collect()}
+    return docs.groupBy(source).agg(F.pow(volume, F.lit(power)).alias("weight"))
+
+
+def block_windows(blocks: DataFrame, weights: DataFrame) -> DataFrame:
+    """``source, block, release, deadline``: the slots that each block may take.
+
+    ``blocks`` has ``source`` and ``block``, numbered from 0 within each
+    source; ``weights`` has one positive ``weight`` for each ``source``.  A
+    share below 1e-12 counts as that much.
+    """
+    weights = stored(weights.select("source", F.col("weight").cast("double").alias("weight")), "source-weights")
+    if not blocks.join(weights.filter("weight > 0"), "source", "left_anti").isEmpty():
+        raise ValueError("every source needs a positive target weight")
+    sum_of_weights = weights.agg(F.sum("weight")).first()[0]
+    parts = F.greatest(F.round(F.col("weight") / F.lit(sum_of_weights) * _PARTS), F.lit(_LEAST_PARTS))
+    shares = weights.select("source", parts.cast("decimal(19,0)").alias("parts"))
+    total = F.lit(shares.agg(F.sum("parts")).first()[0]).cast("decimal(27,0)")
+    shares = shares.withColumn("total", total)
+    return blocks.join(shares, "source").select(
+        "source",
+        F.col("block").cast("long").alias("block"),
+        F.expr("cast(block as decimal(10,0)) * total div parts").alias("release"),
+        F.expr("(cast(block + 1 as decimal(10,0)) * total - 1) div parts + 1").alias("deadline"),
+    )
 
 
-def _scheduled(blocks: DataFrame, weights: dict[str, float], period: int) -> DataFrame:
-    """``source, block, release, slot, deadline`` for every row of ``blocks`` (``source, block``)."""
-    arrow = pa.schema([("source", pa.string())] + [(c, pa.int64()) for c in ("block", "release", "slot", "deadline")])
+def _early_slots(through: int) -> Column:
+    """How many slots before a row's place early blocks take; with ``through`` 0, its own slot counts too."""
+    until = Window.partitionBy("part").orderBy("place").rangeBetween(Window.unboundedPreceding, through - 1)
+    missed = F.max(F.when(F.col("early"), F.col("place") - F.col("released"))).over(until)
+    return F.least(
+        F.count(F.when(F.col("early"), 1)).over(until),
+        F.col("place") + through - F.greatest(F.coalesce(missed, F.lit(0)), F.lit(0)),
+    )
+
+
+def _with_early_slots(rows: DataFrame, early: Column) -> DataFrame:
+    """``rows`` with the number of early slots before their place and through it."""
+    before = Window.partitionBy("part").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    counted = rows.withColumn("early", early).withColumn("released", F.count(F.when(F.col("early"), 1)).over(before))
+    return counted.withColumn("before", _early_slots(0)).withColumn("through", _early_slots(1))
+
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schedule = Schedule(weights, period)
-        for batch in batches:
-            rows = [(s, k, *schedule.place(s, k)) for s, k in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-            if rows:
-                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+def assign_slots(windows: DataFrame) -> DataFrame:
+    """``windows`` with the ``slot`` of each block, earliest deadline first.
 
-    # Blocks of the same period go to the same task, one after the other.
-    shares = blocks.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
-    turns = blocks.join(shares, "source").withColumn("turn", F.col("block") / F.col("weight"))
-    dealt = turns.repartitionByRange("turn").sortWithinPartitions("turn").select("source", "block")
-    return dealt.mapInArrow(place, "source string, block long, release long, slot long, deadline long")
+    No two blocks share a slot, and a slot stays empty only if no block may
+    take it.  The first halvings take all blocks through one task, a few
+    numbers for each, so bound their number, as ``mix_sources`` does.
+    """
+    windows = stored(windows.withColumn("owner", F.struct("source", "block")), "mixing-windows")
+    # All slots in use: a block released while others wait moves to the next free one.
+    turn = Window.partitionBy(F.lit(0)).orderBy("release", "owner")
+    ranked = windows.select(
+        "owner",
+        "release",
+        (F.row_number().over(turn) - 1).cast("long").alias("rank"),
+        F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("deadline")).alias("due"),
+    )
+    moved = F.max(F.col("release") - F.col("rank")).over(turn.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = stored(ranked.withColumn("slot", F.col("rank") + moved), "mixing-slots")
+    # Blocks and slots become rows of one table.  The place of a slot is its
+    # number within the part; that of a block is the number of slots before its release.
+    blocks = _with_early_slots(
+        ranked.select(F.lit(0).cast("long").alias("part"), "owner", "due", F.col("release").alias("place")), F.lit(True)
+    ).select("part", "owner", "due", F.lit(None).cast("long").alias("slot"), F.col("before").alias("place"))
+    slots = ranked.select(F.lit(0).cast("long").alias("part"), "slot", F.col("rank").alias("place"))
+    rows = stored(blocks.unionByName(slots, allowMissingColumns=True), "mixing-parts")
+    digits = int(ranked.agg(F.max("due")).first()[0] or 0).bit_length()
+    for digit in reversed(range(digits)):
+        rows = _with_early_slots(rows, F.shiftright("due", digit).bitwiseAND(F.lit(1)) == 0)
+        goes_early = F.coalesce("early", F.col("through") > F.col("before"))
+        rows = rows.select(
+            (F.col("part") * 2 + F.when(goes_early, 0).otherwise(1)).alias("part"),
+            "owner",
+            "due",
+            "slot",
+            F.when(goes_early, F.col("before")).otherwise(F.col("place") - F.col("before")).alias("place"),
+        )
+        if digit % _HALVINGS == 0:
+            rows = stored(rows, "mixing-parts")
+    turn = Window.partitionBy("part", F.isnull("slot")).orderBy("place", "owner")
+    pairs = rows.withColumn("turn", F.row_number().over(turn)).groupBy("part", "turn").agg(
+        F.max("owner").alias("owner"), F.max("slot").alias("slot")
+    )
+    return windows.join(pairs.select("owner", "slot"), "owner").drop("owner")
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: dict[str, float],
+    weights: DataFrame,
     block_chars: int = 1 << 18,
-    period: int = 1000,
-    rows_per_bucket: int = 2_000,
+    most_blocks: int = 1 << 20,
+    rows_per_bucket: int = 500,
 ) -> DataFrame:
     """Give every row of ``docs`` its place in the mixed sequence.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``.  A source's rows come
-    in an order drawn from a hash of their id, so blocks are random samples
-    of it.  A block starts every ``block_chars`` code points; a row belongs
-    to the block in which it starts, and a row counts one more than its
-    length, so empty and null texts take part.  All rows are placed: once a
-    source has run out, its slots stay empty and the others go on in their
-    proportions.  Every source that occurs needs a weight; null is ``""``.
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; ``weights`` has one
+    positive ``weight`` for every ``source`` that occurs, where null is
+    ``""``.  A source's rows come in an order drawn from a hash of their id,
+    so blocks are random samples of it.  A block starts every
+    ``block_chars`` code points, or more in a corpus that would have over
+    ``most_blocks`` blocks.  A row belongs to the block in which it starts,
+    and a row counts one more than its length, so empty and null texts take
+    part; repeated rows each have their place.  All rows are placed: once a
+    source has run out, its slots go to others or stay empty, and the others
+    go on in their proportions.
 
     Running totals are taken within buckets of a source of about
     ``rows_per_bucket`` rows and then over the buckets' sums, so no task
@@ -176,9 +164,12 @@ def mix_sources(
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("source", "bucket", F.coalesce(F.sum("bucket_volume").over(before), F.lit(0)).alias("before"), "bucket_volume")
     sums = stored(sums, "source-volumes")
-    last = F.col("before") + F.col("bucket_volume") - 1
-    blocks = sums.select("source", F.explode(F.sequence(
-        F.floor(F.col("before") / block_chars), F.floor(last / block_chars))).alias("block")).distinct()
+    block_volume = max(block_chars, -(-(sums.agg(F.sum("bucket_volume")).first()[0] or 0) // most_blocks))
+    last = F.max(F.col("before") + F.col("bucket_volume") - 1)
+    blocks = sums.groupBy("source").agg(last.alias("last")).select(
+        "source", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("last") / block_volume))).alias("block")
+    )
+    slots = assign_slots(block_windows(blocks, weights))
     within = (
         Window.partitionBy("source", "bucket")
         .orderBy("drawn", "doc_id", "volume")
@@ -188,14 +179,14 @@ def mix_sources(
         rows.withColumn("inside", F.coalesce(F.sum("volume").over(within), F.lit(0)))
         .join(sums, ["source", "bucket"])
         .withColumn("start", F.col("before") + F.col("inside"))
-        .withColumn("block", F.floor(F.col("start") / block_chars).cast("long"))
+        .withColumn("block", F.floor(F.col("start") / block_volume).cast("long"))
     )
-    return placed.join(_scheduled(blocks, weights, period), ["source", "block"], "left").select(
+    return placed.join(slots, ["source", "block"]).select(
         "doc_id", "source", "block", "release", "deadline", "slot", "start"
     )
 
 
-def write_order(docs: DataFrame, weights: dict[str, float], **options: int) -> DataFrame:
+def write_order(docs: DataFrame, weights: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs`` sorted into the mixed sequence, with all their columns.
 
     Written as files, the sequence runs through them in name order.

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm import (
+    alignment,
     exact_dedup,
+    language,
+    manifest,
     mixing,
     ngram_join,
     packing,
@@ -23,7 +26,7 @@ from salesflow.llm import (
     url_filter,
     web_archive,
 )
-from salesflow.llm.common import read_corpus
+from salesflow.llm.common import read_corpus, stored
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -105,3 +108,52 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component of texts that share 85 % of their four-word n-grams."""
     return ngram_join.link_similar(read_corpus(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    byte_file, piece_file = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(read_corpus(spark, tables_dir, "documents"), byte_file, piece_file)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return alignment.support_of_links(aligned, alignment.vocabulary_size(piece_file)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a third of them is held out, to test the predictions on."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.train(docs.filter(~held_out), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tampered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against the dataset's root, after changing the length of every seventh or so.
+
+    The proofs of changed rows must fail and all others hold.
+    """
+    docs = read_corpus(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    length = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    received = [length if c is columns[3] else c for c in columns]
+    proofs, root = manifest.prove_rows(docs.select(
+        F.col("lang").alias("group"),
+        F.col("doc_id").alias("key"),
+        manifest.row_digest(*columns).alias("digest"),
+        F.struct("doc_id", manifest.row_digest(*received).alias("received")).alias("row"),
+    ))
+    checked = proofs.withColumn("check", manifest.check_proof("row.received", "proof"))
+    text = lambda digest: F.lower(F.hex(digest))
+    return checked.select(
+        "row.doc_id",
+        text("digest").alias("leaf"),
+        text("root").alias("subroot"),
+        F.lit(root.hex()).alias("root"),
+        "check.proof_sha256",
+        text("check.folded").alias("folded_root"),
+        (F.col("check.folded") == F.lit(root)).alias("verified"),
+    )

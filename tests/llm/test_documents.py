@@ -90,29 +90,48 @@ def test_scores_cover_odd_texts(spark):
     assert toxicity.train(docs, labels.limit(0)).score("fool") == 0.5
 
 
-def test_every_source_keeps_to_its_share():
-    slots = {"a": 47, "b": 29, "c": 15, "d": 6}
-    seen = Counter()
-    for source, block, slot in sorted(mixing.one_period(slots), key=lambda x: x[2]):
-        assert block == seen[source]
-        seen[source] += 1
-        for s, n in slots.items():
-            assert abs(seen[s] - (slot + 1) * n / 97) < 1
-    assert seen == slots
-
-
-@pytest.mark.parametrize("others", [19, 899, 1500])
-def test_rounding_of_shares_never_adds_up(others):
-    weights = {"large": 0.3, "tiny": 1e-7} | {f"s{i}": 0.7 / others for i in range(others)}
-    schedule, total = mixing.Schedule(weights, 1000), sum(weights.values())
-    for source in ("large", "s0", "s7"):
-        share = weights[source] / total
-        for block in [*range(50), *range(100_000, 100_050)]:
-            release, slot, deadline = schedule.place(source, block)
-            assert release <= slot < deadline
-            assert abs(block + 1 - (slot + 1) * share) < 2
-    slots = [schedule.place(s, k)[1] for s in weights for k in range(3)]
-    assert len(set(slots)) == len(slots)
+@pytest.mark.parametrize("sources", [5, 20, 300, 1500])
+def test_every_source_keeps_to_its_share(spark, sources):
+    weights = {f"s{i}": (i % 17 + 0.3) ** 3 for i in range(sources)}
+    total, slots = sum(weights.values()), 3_000
+    blocks = [(s, k) for s, w in weights.items() for k in range(int(slots * w / total) + 2)]
+    windows = mixing.block_windows(
+        spark.createDataFrame(blocks, "source string, block long"),
+        spark.createDataFrame(list(weights.items()), "source string, weight double"),
+    )
+    placed = sorted(mixing.assign_slots(windows).collect(), key=lambda r: r.slot)
+    assert sorted((r.source, r.block) for r in placed) == sorted(blocks)
+    assert all(r.release <= r.slot < r.deadline for r in placed)
+    assert [r.slot for r in placed[:slots]] == list(range(slots))
+    names = {s: i for i, s in enumerate(weights)}
+    shares, seen = np.array(list(weights.values())) / total, np.zeros(sources)
+    for r in placed[:slots]:
+        assert r.block == seen[names[r.source]]
+        seen[names[r.source]] += 1
+        assert np.abs(seen - (r.slot + 1) * shares).max() < 1
+
+
+def test_slots_match_a_plain_schedule_when_sources_run_out(spark):
+    blocks = [("a", k) for k in range(3)] + [("b", k) for k in range(40)] + [("c", 0)]
+    windows = mixing.block_windows(
+        spark.createDataFrame(blocks, "source string, block long"),
+        spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 0.01)], "source string, weight double"),
+    )
+    waiting, slot, expected = windows.collect(), 0, []
+    while waiting:
+        ready = [r for r in waiting if r.release <= slot]
+        if ready:
+            first = min(ready, key=lambda r: r.deadline)
+            waiting.remove(first)
+            expected.append((slot, first.deadline))
+        slot += 1
+    assert sorted((r.slot, r.deadline) for r in mixing.assign_slots(windows).collect()) == expected
+
+
+def test_a_source_without_weight_is_refused(spark):
+    blocks = spark.createDataFrame([("a", 0), ("b", 0)], "source string, block long")
+    with pytest.raises(ValueError):
+        mixing.block_windows(blocks, spark.createDataFrame([("a", 1.0)], "source string, weight double"))
 
 
 def test_all_rows_are_mixed(spark):
@@ -122,6 +141,8 @@ def test_all_rows_are_mixed(spark):
     placed = mixing.mix_sources(docs, weights, block_chars=200, rows_per_bucket=50).collect()
     assert sorted(r.doc_id for r in placed) == list(range(500))
     assert all(r.release <= r.slot < r.deadline for r in placed)
+    assert len({(r.slot, r.source, r.block) for r in placed}) == len({r.slot for r in placed})
+    assert mixing.mix_sources(docs.limit(0), weights.limit(0)).isEmpty()
     ordered = mixing.write_order(docs, weights, block_chars=200)
     assert ordered.columns == docs.columns and ordered.count() == 500
 
