@@ -33,6 +33,7 @@ _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _LONGEST_PART = 32
 # Bytes are letters of the private use area while a word is looked up.
 _BYTES = 0xE000
+_HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_in(text: str | None) -> list[str]:
@@ -55,33 +56,53 @@ class Vocabulary:
             elif _WORD.fullmatch(piece.removeprefix("▁") or "a") and piece == piece.lower():
                 self.number[piece] = len(self.number)
         self.longest = max(map(len, self.number))
+        self.letters = frozenset(p for p in self.number if len(p) == 1)
+        # Pieces are looked up by hash, after a table of bits has ruled out nearly all other strings.
+        hashes = np.zeros(len(self.number), np.uint64)
+        for place in range(self.longest):
+            longer = np.array([i for piece, i in self.number.items() if len(piece) > place])
+            letters = np.array([ord(piece[place]) for piece in self.number if len(piece) > place], np.uint64)
+            hashes[longer] = hashes[longer] * _HASH + letters
+        self.by_hash = np.argsort(hashes)
+        self.hashes = hashes[self.by_hash]
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self._slot(hashes)] = True
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * _HASH) >> np.uint64(44)
 
     def parts(self, word: str) -> list[str]:
         """``word`` with its start marked, unknown letters spelled in bytes, in parts of bounded length."""
         marked = "▁" + word
-        if not all(letter in self.number for letter in marked):
+        if not self.letters.issuperset(marked):
             marked = "".join([
-                c if c in self.number else "".join([chr(_BYTES + b) for b in c.encode()]) for c in marked
+                c if c in self.letters else "".join([chr(_BYTES + b) for b in c.encode()]) for c in marked
             ])
         return [marked[i : i + _LONGEST_PART] for i in range(0, len(marked), _LONGEST_PART)]
 
-    def lattices(self, parts: list[str]) -> Iterator[tuple[np.ndarray, dict[tuple[int, int], np.ndarray]]]:
-        """Parts of equal length together: their places in the list, and the piece at each pair of ends.
+    def lattices(self, parts: list[str]) -> Iterator[tuple[int, np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray]]]]:
+        """Parts of equal length together: the length, their places in the list, and the pieces found in them.
 
-        The last number stands for no piece.
+        Pieces come by start and end, in the order of their ends, as the
+        parts that have one there and its numbers.
         """
-        by_length = defaultdict(list)
-        for i, part in enumerate(parts):
-            by_length[len(part)].append(i)
-        get, none = self.number.get, len(self.number)
-        for length, places in by_length.items():
-            edges = {}
-            for end in range(1, length + 1):
-                for start in range(max(0, end - self.longest), end):
-                    found = np.array([get(parts[i][start:end], none) for i in places])
-                    if (found != none).any():
-                        edges[start, end] = found
-            yield np.array(places), edges
+        lengths = np.array([len(p) for p in parts])
+        for length in np.unique(lengths).tolist():
+            places = np.flatnonzero(lengths == length)
+            letters = np.frombuffer("".join([parts[i] for i in places]).encode("utf-32-le"), "<u4")
+            letters = letters.reshape(-1, length).T.astype(np.uint64)
+            edges = []
+            for start in range(length):
+                value = np.zeros(len(places), np.uint64)
+                for end in range(start + 1, min(length, start + self.longest) + 1):
+                    value = value * _HASH + letters[end - 1]
+                    rows = np.flatnonzero(self.possible[self._slot(value)])
+                    at = np.minimum(np.searchsorted(self.hashes, value[rows]), len(self.hashes) - 1)
+                    found = self.hashes[at] == value[rows]
+                    if found.any():
+                        edges.append((start, end, rows[found], self.by_hash[at[found]]))
+            yield length, places, sorted(edges, key=lambda e: e[1])
 
 
 @lru_cache(maxsize=1)
@@ -89,20 +110,20 @@ def _vocabulary(piece_file: str) -> Vocabulary:
     return Vocabulary(piece_file)
 
 
-def _forward(edges: dict[tuple[int, int], np.ndarray], probabilities: np.ndarray) -> dict[int, np.ndarray]:
-    """By letter count, the summed probability of all segmentations up to there, per part and language."""
-    sums: dict[int, np.ndarray] = defaultdict(float)
-    sums[0] = 1.0
-    for (start, end), pieces in edges.items():
-        sums[end] = sums[end] + sums[start] * probabilities[pieces]
+def _forward(length: int, count: int, edges: list, probabilities: np.ndarray) -> np.ndarray:
+    """By letters read, the summed probability of all segmentations up to there, per part and language."""
+    sums = np.zeros((length + 1, count, probabilities.shape[1]))
+    sums[0] = 1
+    for start, end, rows, pieces in edges:
+        sums[end][rows] += sums[start][rows] * probabilities[pieces]
     return sums
 
 
 def part_log_probabilities(vocabulary: Vocabulary, parts: list[str], probabilities: np.ndarray) -> np.ndarray:
     """The log-probability of each part in each language."""
     out = np.zeros((len(parts), probabilities.shape[1]))
-    for places, edges in vocabulary.lattices(parts):
-        out[places] = np.log(_forward(edges, probabilities)[len(parts[places[0]])])
+    for length, places, edges in vocabulary.lattices(parts):
+        out[places] = np.log(_forward(length, len(places), edges, probabilities)[-1])
     return out
 
 
@@ -111,20 +132,22 @@ def expected_counts(
 ) -> np.ndarray:
     """How often each piece occurs in ``parts``, each seen ``times`` in each language, on average over segmentations."""
     counts = np.zeros_like(probabilities)
-    for places, edges in vocabulary.lattices(parts):
-        before, length = _forward(edges, probabilities), len(parts[places[0]])
-        after: dict[int, np.ndarray] = defaultdict(float)
+    for length, places, edges in vocabulary.lattices(parts):
+        before = _forward(length, len(places), edges, probabilities)
+        after = np.zeros_like(before)
         after[length] = times[places] / before[length]
-        for (start, end), pieces in reversed(edges.items()):
-            onward = probabilities[pieces] * after[end]
-            after[start] = after[start] + onward
-            np.add.at(counts, pieces, before[start] * onward)
+        for start, end, rows, pieces in reversed(edges):
+            onward = probabilities[pieces] * after[end][rows]
+            after[start][rows] += onward
+            onward *= before[start][rows]
+            for lang in range(counts.shape[1]):
+                counts[:, lang] += np.bincount(pieces, onward[:, lang], len(counts))
     return counts
 
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities (one row per piece and a last one of zeros) and prior of each language."""
+    """Piece probabilities, one row per piece, and the log of each language's share of texts."""
 
     piece_file: str
     languages: list[str]
@@ -215,8 +238,7 @@ def train(docs: DataFrame, piece_file: str, rounds: int = 4, background: float =
     languages = [r["lang"] for r in shares]
     size = len(_vocabulary(piece_file).number)
     prior = np.log(np.array([r["count"] for r in shares], float) / max(sum(r["count"] for r in shares), 1))
-    probabilities = np.full((size + 1, len(languages)), 1 / size)
-    probabilities[-1] = 0
+    probabilities = np.full((size, len(languages)), 1 / size)
     if not languages:
         return LanguageModel(piece_file, languages, prior, probabilities)
     own_times = [F.sum(F.when(F.col("lang") == lang, F.col("times")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
@@ -236,9 +258,8 @@ def train(docs: DataFrame, piece_file: str, rounds: int = 4, background: float =
         sums = found.groupBy("piece", "language").agg(F.sum("times").alias("times")).toArrow().to_pydict()
         counts = np.zeros_like(probabilities)
         counts[sums["piece"], sums["language"]] = sums["times"]
-        common = counts[:-1].sum(1, keepdims=True) + 0.01
-        probabilities = np.zeros_like(counts)
-        probabilities[:-1] = (counts[:-1] + background * common / common.sum()) / (counts.sum(0) + background)
+        common = counts.sum(1, keepdims=True) + 0.01
+        probabilities = (counts + background * common / common.sum()) / (counts.sum(0) + background)
     return LanguageModel(piece_file, languages, prior, probabilities)
 
 
