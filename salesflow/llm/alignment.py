@@ -9,15 +9,18 @@ two ids correspond.
 The documents of a batch are merged in lockstep.  One vector holds the
 place reached in each document's two sequences; each step moves all of them
 by one token end, emits the cuts found, and drops the documents that are
-done.
+done.  A long document takes part as several stretches of whole words, so
+that no batch waits for it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +52,21 @@ def _byte_values() -> dict[str, int]:
     return {chr(b if b in printable else next(others)): b for b in range(256)}
 
 
+# A word with the spaces and line feeds before it.  No token reaches from one into the next.
+_WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
+_OTHER_SPACE = re.compile(r"[^\S \n]|[\x1C-\x1F\x85]")
+
+
 class Tokenizers:
-    """A byte-level tokenizer and a SentencePiece model, with the bytes of all their tokens."""
+    """A byte-level tokenizer and a SentencePiece model, with the bytes of all their tokens.
+
+    Words that were seen before are not encoded again.
+    """
+
+    KEPT_WORDS = 200_000
+    LONGEST_KEPT = 64
+    # Words that are merged as one stretch.
+    STRETCH = 1024
 
     def __init__(self, byte_file: str, piece_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -70,17 +86,59 @@ class Tokenizers:
         self.length_a, self.length_b = (np.array([len(x) for x in t]) for t in (self.bytes_a, self.bytes_b))
         # The text of an id after each sign that can come before it.
         self.text = {s: np.array([f"{s}{i}" for i in range(max(size_a, size_b))], object) for s in ",;|"}
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both tokenizers; none if they don't spell exactly the text after a space."""
-        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.by_words = not any(re.search(r"\S[ \n]", x.decode(errors="replace")) for x in self.bytes_a + self.bytes_b)
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _ids(self, spaced: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers for a text that starts with a space; None unless both spell exactly that."""
+        a = self.a.encode(spaced, add_special_tokens=False).ids
+        b = self.b.encode(spaced[1:], num_threads=1)
+        same = b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == spaced.encode()
+        return (np.array(a, "<u4"), np.array(b, "<u4")) if same else None
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words`` in one go, behind another word, as a text can't start with a line feed."""
+        words = [" a", *words]
+        ids = self._ids("".join(words))
+        if ids is None and len(words) > 2:
+            for word in words[1:]:
+                self._learn([word])
+        elif ids is None:
+            self.known[words[1]] = None
+        else:
+            ends = np.cumsum([len(w.encode()) for w in words])
+            bounds = [4 * (np.searchsorted(np.cumsum(n[i]), ends) + 1) for n, i in zip((self.length_a, self.length_b), ids, strict=True)]
+            (a, b), (ends_a, ends_b) = (i.tobytes() for i in ids), (x.tolist() for x in bounds)
+            coded = zip([a[s:e] for s, e in pairwise(ends_a)], [b[s:e] for s, e in pairwise(ends_b)], strict=True)
+            self.known.update(zip(words[1:], coded, strict=True))
+
+    def encode(self, text: str | None) -> list[tuple[bytes, bytes]]:
+        """Ids of both tokenizers as unsigned 32-bit numbers, in stretches that end at the same byte.
+
+        There are none if the text is empty or a tokenizer doesn't spell
+        exactly the text after a space.
+        """
         if not text:
-            return none
-        spaced = (" " + text).encode()
-        a = self.a.encode(" " + text, add_special_tokens=False).ids
-        b = self.b.encode(text, num_threads=1)
-        same = b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == spaced
-        return (np.array(a, np.int64), np.array(b, np.int64)) if same else none
+            return []
+        spaced = " " + text
+        if not self.by_words or _OTHER_SPACE.search(text) or spaced[-1] in " \n":
+            ids = self._ids(spaced)
+            return [] if ids is None else [(ids[0].tobytes(), ids[1].tobytes())]
+        words = _WORD.findall(spaced)
+        new = {w for w in words if w not in self.known}
+        if new:
+            if len(self.known) > self.KEPT_WORDS:
+                self.known.clear()
+                new = set(words)
+            self._learn(list(new))
+        coded = [self.known[w] for w in words]
+        for word in new:
+            if len(word) > self.LONGEST_KEPT:
+                del self.known[word]
+        if None in coded:
+            return []
+        parts = (coded[i : i + self.STRETCH] for i in range(0, len(coded), self.STRETCH))
+        return [(b"".join([c[0] for c in part]), b"".join([c[1] for c in part])) for part in parts]
 
 
 @lru_cache(maxsize=1)
@@ -110,8 +168,8 @@ def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarra
     """Cut all documents where tokens of both sequences end together.
 
     ``ends_a`` and ``ends_b`` hold the byte ends of the tokens of all
-    documents, which start at ``first_a`` and ``first_b``; both have the
-    total as an extra last entry.  Documents without tokens have no group.
+    documents, or stretches of them, which start at ``first_a`` and
+    ``first_b``; both have the total as an extra last entry.  Documents without tokens have no group.
     """
     document = np.flatnonzero(first_a[:-1] < first_a[1:])
     at_a, at_b, stop = first_a[document], first_b[document], first_a[document + 1]
@@ -176,10 +234,13 @@ def _distinct(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _aligned(kit: Tokenizers, doc_ids: list[int | None], texts: list[str | None], batch: int) -> Iterator[pa.RecordBatch]:
     coded = [kit.encode(t) for t in texts]
-    n_a, n_b = (np.array([len(c[k]) for c in coded]) for k in (0, 1))
-    ids_a, ids_b = (np.concatenate([c[k] for c in coded]) for k in (0, 1))
-    first_a, first_b = (np.append(0, np.cumsum(n)) for n in (n_a, n_b))
+    of = np.repeat(np.arange(len(texts)), [len(c) for c in coded])
+    ids_a, ids_b = (np.frombuffer(b"".join([s[k] for c in coded for s in c]), "<u4").astype(np.int64) for k in (0, 1))
+    size_a, size_b = (np.array([len(s[k]) // 4 for c in coded for s in c], np.int64) for k in (0, 1))
+    n_a, n_b = (np.bincount(of, n, len(texts)).astype(np.int64) for n in (size_a, size_b))
+    first_a, first_b = (np.append(0, np.cumsum(n)) for n in (size_a, size_b))
     g = merge_in_lockstep(np.cumsum(kit.length_a[ids_a]), np.cumsum(kit.length_b[ids_b]), first_a, first_b)
+    g.document = of[g.document]
     links = (g.a_end - g.a) * (g.b_end - g.b)
     n_groups, n_links = np.bincount(g.document, minlength=len(texts)), np.bincount(g.document, links, len(texts))
 
@@ -202,7 +263,7 @@ def _aligned(kit: Tokenizers, doc_ids: list[int | None], texts: list[str | None]
     yield pa.RecordBatch.from_arrays([pa.array(counted.get(f.name, [None]), f.type) for f in _ARROW], schema=_ARROW)
 
 
-def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, batch_chars: int = 1 << 23) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, batch_chars: int = 1 << 21) -> DataFrame:
     """Align the tokens of every whole ``text`` of ``docs``.
 
     Texts are encoded without special tokens, after a space.  Returns one

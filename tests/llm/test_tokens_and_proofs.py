@@ -14,7 +14,7 @@ NEEDS_TOKENIZERS = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason=
 # Made-up texts: control and byte-fallback characters, token names and runs that the two tokenizers cut differently.
 TEXTS = [
     None, "", " ", "a", "The cat, the  hat.\n\n\tThe end", "naïve Straße ΑΣ 中文字 \U0001F600\U0001F469‍\U0001F467",
-    "<|endoftext|> and </s> are words", "x" * 3_000, "ab" * 500 + " 1234567890", "▁marked▁", " " * 300 + "z",
+    "<|endoftext|> and </s> are words", "x" * 3_000, "ab" * 500 + " 1234567890", "▁marked▁", " " * 300 + "z", "one\n two\n\n\n  three ", "one \ntwo\x1c three\u00a0four\u2028five \u0085x",
     "the cat", "the cat", "The cat sat. " * 400, "\r\n\x00\x07 odd", "é é",
 ]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, root string, batch long"
@@ -87,9 +87,11 @@ def test_proofs_of_no_rows_equal_rows_and_null_keys(spark):
 
 
 def plain_groups(kit, text):
-    a, b = kit.encode(text)
     groups, open_a, open_b, gap = [], [], [], 0
-    a, b = a.tolist(), b.tolist()
+    a = kit.a.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
+    b = kit.b.encode(text or "")
+    if b"".join(kit.bytes_a[i] for i in a) != b"".join(kit.bytes_b[i] for i in b):
+        return 0, 0, []
     n_a, n_b = len(a), len(b)
     while a or b:
         # ``gap`` is how many bytes the first sequence is ahead.
@@ -158,7 +160,7 @@ def test_word_probability_sums_all_segmentations():
 
     vocabulary = language.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     random = np.random.default_rng(1)
-    table = np.append(random.random((len(vocabulary.number), 2)), np.zeros((1, 2)), 0) / 100
+    table = random.random((len(vocabulary.number), 2)) / 100
     words = ["other", "straße", "a", "中x", "theother"]
     parts = [p for w in words for p in vocabulary.parts(w)]
     got = language.part_log_probabilities(vocabulary, parts, table)
@@ -167,7 +169,7 @@ def test_word_probability_sums_all_segmentations():
         assert np.allclose(np.exp(got[:, lang]), [all_ways(p, probability) for p in parts])
     # Each segmentation's pieces have the letters of the word between them.
     counts = language.expected_counts(vocabulary, ["▁other"], np.array([[2.0, 3.0]]), table)
-    letters = np.array([len(p) for p in vocabulary.number] + [0])
+    letters = np.array([len(p) for p in vocabulary.number])
     assert np.allclose(letters @ counts, [12, 18])
 
 
