@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.money import money_sum
+from salesflow.functions.money import joined_money, money_parts, money_sum
 from salesflow.functions.timefmt import midnight_timestamp
 from salesflow.schemas import SALES_KEY, SALES_VALUES
 
@@ -218,3 +218,53 @@ def join_rejects(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> Da
         joined.select("item_id", "order_id", "customer_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# Sums of product totals that can be taken back again, with their numbers of non-null values.
+_SUMS = ["rows", "quantities", "quantity", "whole_amounts", "cents", "other_amounts", "others"]
+
+
+def product_sums(sales: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Per exact product name the sums behind ``product_totals``, kept so that rows can be taken off.
+
+    ``sign`` is 1 for rows to add and -1 for rows to take off.
+    """
+    sign = F.lit(1) if sign is None else sign
+    cents, others = money_parts("amount")
+    count = lambda c: F.sum(F.when(c.isNotNull(), sign).otherwise(0))
+    return sales.groupBy("product_name").agg(
+        F.sum(sign).alias("rows"),
+        count(F.col("quantity")).alias("quantities"),
+        F.sum(F.coalesce(F.col("quantity") * sign, F.lit(0))).alias("quantity"),
+        count(cents).alias("whole_amounts"),
+        F.sum(F.coalesce(cents * sign, F.lit(0))).cast("decimal(38,2)").alias("cents"),
+        count(others).alias("other_amounts"),
+        F.sum(F.coalesce(others * sign, F.lit(0.0))).alias("others"),
+    )
+
+
+def apply_changes(sums: DataFrame, changes: DataFrame) -> DataFrame:
+    """``product_sums`` brought up to date by the changes of a load, without its unchanged rows.
+
+    ``changes`` has the reported columns of each changed row as ``old`` and
+    ``new``, null where there was or is none.  A product whose last row
+    went has no sums any more.
+    """
+    rows = changes.select(F.explode(F.array(
+        F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")),
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
+    )).alias("c")).filter("c.row is not null").select("c.sign", "c.row.*")
+    both = sums.unionByName(product_sums(rows, F.col("sign")))
+    added = both.groupBy("product_name").agg(*[F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in _SUMS])
+    return added.filter("rows > 0")
+
+
+def totals_from_sums(sums: DataFrame) -> DataFrame:
+    """The totals of ``product_totals``: sums of no values are null."""
+    cents = F.when(F.col("whole_amounts") > 0, F.col("cents"))
+    others = F.when(F.col("other_amounts") > 0, F.col("others"))
+    return sums.select(
+        "product_name",
+        F.when(F.col("quantities") > 0, F.col("quantity")).alias("total_quantity"),
+        joined_money(cents, others).alias("total_revenue"),
+    )

@@ -90,7 +90,9 @@ TABLES: dict[str, T.StructType] = {
     "shoppers": SHOPPERS,
     "shoppers_later": SHOPPERS,
     "purchase_orders": PURCHASE_ORDERS,
+    "purchase_orders_later": PURCHASE_ORDERS,
     "order_lines": ORDER_LINES,
+    "order_lines_later": ORDER_LINES,
     "sales_snapshot": SALES_TABLE,
     "order_feed": ORDER_FEED,
     "order_messages": MESSAGES,

@@ -10,12 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schemas
+from salesflow.session import work_dir
 
 # Spark's Avro file format, addressed by class name so that it resolves
 # whether or not the short name "avro" is registered.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as an object of it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder, for jobs that use it several times."""
+    path = work_dir(df.sparkSession, purpose)
+    schema = df.schema
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 # Output directories one write task creates, for writes partitioned by a
 # high-cardinality column: file creation, not bytes, bounds such tasks.
 DIRS_PER_TASK = 256

@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.sources.files import file_system
+
 
 def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("append").parquet(f"{path.rstrip('/')}/v={batch_id:012d}")
 
 
-def file_system(spark: SparkSession, path: str):
-    """Hadoop's file system for ``path``, and the path as an object of it."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Number of the newest micro-batch that finished writing, or None."""
     fs, root = file_system(spark, path)
