@@ -166,3 +166,30 @@ def poll_sizes(schedule: DataFrame) -> DataFrame:
             F.greatest(F.max("order_id"), F.max("cursor_before")).alias("cursor"),
         )
     )
+
+
+def late_commits(feed: DataFrame, every_micros: int = POLL_MICROS) -> DataFrame:
+    """The first poll that can see each publishable order, and whether a greater id went out before.
+
+    Polling by a cursor never sends the orders for which ``late`` is true.
+    """
+    rows = feed.where((F.col("order_id") > 0) & encode_reject_reason().isNull())
+    overtaken = poll_schedule(rows, 0, every_micros).select(F.col("order_id").alias("id"), (~F.col("emitted")).alias("late"))
+    polls = rows.select("order_id", poll_time(F.col("created_at"), every_micros).alias("poll_time"))
+    return polls.join(overtaken, F.col("order_id") == F.col("id")).drop("id")
+
+
+def id_bitmaps(ids: DataFrame) -> DataFrame:
+    """A set of positive ``order_id`` as ``page, bits``: one bit per id, in pages of 32768."""
+    return ids.groupBy(F.bitmap_bucket_number("order_id").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("order_id")).alias("bits")
+    )
+
+
+def not_in_bitmaps(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The rows whose ``order_id`` is not in the set ``bitmaps``."""
+    at = F.bitmap_bit_position("order_id")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    joined = rows.withColumn("page", F.bitmap_bucket_number("order_id")).join(bitmaps, "page", "left")
+    return joined.where(F.col("bits").isNull() | ~is_set).select(*rows.columns)

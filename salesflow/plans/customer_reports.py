@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators.customers import apply_extract, cohort_retention
+from salesflow.operators.identities import persons
 from salesflow.sources.tables import Tables
 
 
@@ -25,3 +26,10 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many customers keep ordering in the months after their first order."""
     t = Tables(spark, tables_dir)
     return cohort_retention(t.shoppers, t.purchase_orders)
+
+
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind every account, by the addresses that accounts of either extract share."""
+    t = Tables(spark, tables_dir)
+    columns = ["customer_id", "email"]
+    return persons(t.shoppers.select(*columns).unionByName(t.shoppers_later.select(*columns)))

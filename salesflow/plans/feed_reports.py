@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.money import MONEY_DECIMAL, money_sum
 from salesflow.functions.timefmt import utc_date
 from salesflow.operators import feed as ops
+from salesflow.operators import scans
 from salesflow.sources.tables import Tables
 
 
@@ -132,3 +133,28 @@ SELECT make_timestamp(poll_us) AS poll_time, COUNT(*) AS rows,
 FROM s WHERE emitted GROUP BY poll_us
 """
 )
+
+
+def order_feed_scan_ranges(spark: SparkSession, tables_dir: str, ranges: int = 16) -> DataFrame:
+    """Read the feed through id ranges of nearly equal size, and count the rows that each one gave."""
+    feed = Tables(spark, tables_dir).order_feed
+    bounds = scans.range_bounds(feed, "order_id", ranges)
+    read = scans.read_ranges(feed.filter, scans.range_predicates("order_id", bounds))
+    limits = spark.createDataFrame(
+        list(zip(range(1, len(bounds) + 2), [None, *bounds], [*bounds, None])), "range int, lower long, upper long"
+    )
+    return limits.join(read.groupBy("range").agg(F.count(F.lit(1)).alias("rows")), "range")
+
+
+# Of the rows that can be published: each order's first poll, and whether an earlier one sent a greater id.
+ORDER_FEED_PUBLISH_LATE_COMMITS_SQL = """
+WITH r AS (
+  SELECT order_id, CAST(ceil(epoch_us(created_at) / 5000000.0) AS BIGINT) * 5000000 AS poll_us
+  FROM order_feed
+  WHERE order_id BETWEEN 1 AND 2147483647 AND customer_id BETWEEN -2147483648 AND 2147483647
+    AND amount IS NOT NULL AND created_at IS NOT NULL
+), p AS (SELECT poll_us, MAX(order_id) AS greatest FROM r GROUP BY poll_us)
+, c AS (SELECT poll_us, MAX(greatest) OVER (ORDER BY poll_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sent FROM p)
+SELECT order_id, make_timestamp(poll_us) AS poll_time, COALESCE(sent > order_id, false) AS late
+FROM r JOIN c USING (poll_us)
+"""

@@ -32,8 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 from salesflow.operators import feed as ops
 from salesflow.session import work_dir
 from salesflow.sources import kafka
+from salesflow.sources.files import file_system, saved
 from salesflow.sources.tables import Tables
-from salesflow.streaming.snapshots import file_system
+from salesflow.streaming import orders as stream_jobs
 
 
 class CursorStore:
@@ -97,6 +98,54 @@ def publish_once(
     return PollResult(cursor, hi)
 
 
+class PublishedIds:
+    """Which orders were published, at one bit for each id, for feeds whose rows commit out of order.
+
+    Like the cursor's, the log holds one entry per start of the publisher.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._written: str | None = None
+
+    def read(self) -> DataFrame:
+        schema = "page long, bits binary"
+        fs, folder = file_system(self.spark, self.path)
+        if not fs.exists(folder):
+            return self.spark.createDataFrame([], schema)
+        entries = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
+        return entries.groupBy("page").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+    def add(self, ids: DataFrame) -> None:
+        """Note the ``order_id`` of all rows of ``ids``."""
+        entry = f"{self.path.rstrip('/')}/poll-{uuid.uuid4().hex}"
+        both = self.read().unionByName(ops.id_bitmaps(ids))
+        both.groupBy("page").agg(F.bitmap_or_agg("bits").alias("bits")).write.parquet(entry)
+        if self._written is not None:
+            fs, previous = file_system(self.spark, self._written)
+            fs.delete(previous, True)
+        self._written = entry
+
+
+def publish_unsent(feed: DataFrame, published: PublishedIds, publish: Callable[[DataFrame], None]) -> int:
+    """Publish every complete row of ``feed`` that was not published before, whatever its id.
+
+    Unlike polling by cursor this finds rows that committed after higher
+    ids; in return each poll looks at all ids.  What was sent is noted only
+    after it was: an interruption in between sends it again.  Returns the
+    number of messages.
+    """
+    complete = feed.where((F.col("order_id") > 0) & ops.encode_reject_reason().isNull())
+    # Fixed before publishing, so that exactly what is sent is noted.
+    rows = saved(ops.not_in_bitmaps(complete, published.read()), "orders-unsent")
+    count = rows.count()
+    if count:
+        publish(ops.encode_orders(rows))
+        published.add(rows)
+    return count
+
+
 def run_publisher(
     spark: SparkSession,
     read_feed: Callable[[], DataFrame],
@@ -154,3 +203,46 @@ def order_feed_publish_rejects(spark: SparkSession, tables_dir: str) -> DataFram
     """The orders that a publish run could not encode, as it reported them, with the column at fault."""
     _, rejects = _publish_from_start(spark, tables_dir)
     return _read_written(spark, rejects, "order_id long, column string")
+
+
+def order_feed_publish_late_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every complete order once, also those committed after higher ids, in two runs.
+
+    The second run starts with what the first one noted; it finds the rest,
+    late commits included.
+    """
+    root = work_dir(spark, "order-publish-all")
+    feed = Tables(spark, tables_dir).order_feed
+    seconds = feed.agg(F.avg(F.unix_seconds("created_at"))).first()[0]
+    for visible in (feed.where(F.unix_seconds("created_at") < F.lit(seconds)), feed):
+        publish_unsent(visible, PublishedIds(spark, f"{root}/published"), lambda m: kafka.append_messages(m, f"{root}/topic"))
+    sent = _read_written(spark, f"{root}/topic", "key string, value binary")
+    return sent.select(F.col("key").cast("long").alias("order_id")).join(ops.late_commits(feed), "order_id")
+
+
+def order_chain_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the feed as Avro messages, then land them from the topic as decoded orders."""
+    root = work_dir(spark, "order-chain")
+    publish_and_land(spark, Tables(spark, tables_dir).order_feed, root)
+    return stream_jobs.read_landed(spark, f"{root}/landed")
+
+
+def publish_and_land(spark: SparkSession, feed: DataFrame, root: str, topic: str = "shop.orders.v1") -> None:
+    """Publish what is new in ``feed`` and land what is new in the topic; again, it adds nothing.
+
+    Below ``root`` lie the ``topic``, the ``cursor``, the ``rejects`` and the
+    ``landed`` JSON Lines with their checkpoint.
+    """
+    fs, folder = file_system(spark, f"{root}/topic")
+    fs.mkdirs(folder)
+    publish_once(
+        spark,
+        feed,
+        CursorStore(spark, f"{root}/cursor"),
+        lambda m: kafka.append_records(m, f"{root}/topic", topic),
+        lambda r: r.write.mode("append").parquet(f"{root}/rejects"),
+    )
+    messages = kafka.read_captured_topic_stream(spark, f"{root}/topic")
+    stream_jobs.land_orders(
+        messages, f"{root}/landed", f"{root}/checkpoints", trigger=stream_jobs.Trigger(available_now=True)
+    ).await_all()

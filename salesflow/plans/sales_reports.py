@@ -20,6 +20,8 @@ from salesflow.functions.money import MONEY_DECIMAL, money_sum
 from salesflow.functions.names import normalized_name
 from salesflow.functions.timefmt import local_date
 from salesflow.operators import sales as ops
+from salesflow.operators.baskets import recommend_products
+from salesflow.operators.forecast import forecast_demand, monthly_quantities
 from salesflow.sources.tables import Tables
 
 # Sales rows: lines joined to orders and to the orders' customers.
@@ -533,3 +535,14 @@ def totals_by_normalized_name(sales: DataFrame) -> DataFrame:
 def product_report_by_normalized_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What spelling variants split: product totals by exact and by normalized name."""
     return totals_by_normalized_name(Tables(spark, tables_dir).sales_snapshot)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products most closely tied to each product by being bought in the same orders."""
+    return recommend_products(Tables(spark, tables_dir).order_lines)
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quantity of each product to expect in the coming month."""
+    t = Tables(spark, tables_dir)
+    return forecast_demand(monthly_quantities(t.purchase_orders, t.order_lines))

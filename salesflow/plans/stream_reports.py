@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.text import NOTE_SEPARATORS
 from salesflow.session import work_dir
 from salesflow.sources.tables import Tables
-from salesflow.streaming import orders, words
+from salesflow.streaming import arrivals, frequent_words, orders, words
 from salesflow.streaming.snapshots import read_latest
 
 DRAIN = orders.Trigger(available_now=True)
@@ -105,3 +105,36 @@ def note_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(words.count_words_stream(t.stream("note_lines"), t.stop_words, NOTE_SEPARATORS,
                                   f"{root}/counts", f"{root}/checkpoints", DRAIN))
     return read_latest(spark, f"{root}/counts", words.COUNTS_SCHEMA, ["word"])
+
+
+def order_stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that arrived over an hour behind newer ones of their partition."""
+    root = work_dir(spark, "order-arrivals")
+    _run(arrivals.follow_arrivals(Tables(spark, tables_dir).stream("order_messages"), f"{root}/seen", f"{root}/checkpoints", DRAIN))
+    return arrivals.read_late(spark, f"{root}/seen")
+
+
+ORDER_STREAM_LATE_ARRIVALS_SQL = """
+SELECT topic, partition, "offset", timestamp, greatest_before FROM (
+  SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS greatest_before
+  FROM order_messages)
+WHERE timestamp < greatest_before - INTERVAL 1 HOUR
+"""
+
+
+def order_stream_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order stream landed with each order's customer name, email and city."""
+    root = work_dir(spark, "order-enrichment")
+    t = Tables(spark, tables_dir)
+    _run(orders.land_enriched(t.stream("order_messages"), t.shoppers, f"{root}/landed", f"{root}/checkpoints", DRAIN))
+    return spark.read.schema(orders.ENRICHED_SCHEMA).parquet(f"{root}/landed")
+
+
+def frequent_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent words of the note lines, kept in state of fixed size."""
+    root = work_dir(spark, "frequent-words")
+    t = Tables(spark, tables_dir)
+    _run(frequent_words.follow_words(t.stream("note_lines"), t.stop_words, NOTE_SEPARATORS,
+                                     f"{root}/words", f"{root}/checkpoints", DRAIN))
+    return frequent_words.read_frequent(spark, f"{root}/words")

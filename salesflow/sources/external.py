@@ -44,8 +44,16 @@ def jdbc_options(
     return opts
 
 
-def read_jdbc(spark: SparkSession, schema=None, **kw) -> DataFrame:
-    """Read one JDBC table; filters on it are pushed into the database query."""
+def read_jdbc(spark: SparkSession, schema=None, predicates: list[str] | None = None, **kw) -> DataFrame:
+    """Read one JDBC table; filters on it are pushed into the database query.
+
+    ``predicates`` are conditions that split the rows, such as those of
+    ``operators.scans.range_predicates``; each is read by a task of its own.
+    """
+    if predicates:
+        options = jdbc_options(**kw)
+        url, table = options.pop("url"), options.pop("dbtable")
+        return spark.read.jdbc(url, table, predicates=predicates, properties=options)
     reader = spark.read.format("jdbc").options(**jdbc_options(**kw))
     if schema is not None:
         reader = reader.option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))

@@ -76,3 +76,22 @@ def read_captured_topic_stream(spark: SparkSession, path: str, max_files_per_tri
 def append_messages(messages: DataFrame, path: str) -> None:
     """Append ``key`` (text) and ``value`` rows to a message folder in Parquet."""
     messages.select(F.col("key").cast("string").alias("key"), "value").write.mode("append").parquet(path)
+
+
+def append_records(messages: DataFrame, path: str, topic: str, partitions: int = 12) -> None:
+    """Append ``key`` and ``value`` rows to a captured topic, as a broker would store them.
+
+    A key always goes to the same partition.  Offsets rise within a
+    partition but leave gaps.
+    """
+    key = F.col("key").cast("binary")
+    now_ms = F.unix_millis(F.current_timestamp())
+    messages.select(
+        key.alias("key"),
+        "value",
+        F.lit(topic).alias("topic"),
+        F.pmod(F.crc32(key), F.lit(partitions)).cast("int").alias("partition"),
+        (F.shiftleft(now_ms - F.lit(1_700_000_000_000), 20) + F.monotonically_increasing_id()).alias("offset"),
+        F.timestamp_millis(now_ms).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).write.mode("append").parquet(path)

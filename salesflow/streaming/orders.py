@@ -43,6 +43,10 @@ DEDUP_SCHEMA = (
     "kafka_key string, kafka_timestamp timestamp, order_id int, customer_id int, "
     "amount double, created_at string, partition int, offset bigint"
 )
+ENRICHED_SCHEMA = (
+    "topic string, partition int, offset bigint, kafka_timestamp timestamp, order_id int, customer_id int, "
+    "amount double, created_at string, name string, email string, city string"
+)
 CUSTOMER_ORDERS_SCHEMA = "order_id int, customer_id int, amount double"
 
 
@@ -159,6 +163,36 @@ def land_orders_by_event_date(
                                         ["date_partition"])})
 
 
+def with_customers(orders: DataFrame, shoppers: DataFrame, spread: int = 8) -> DataFrame:
+    """Add ``name``, ``email`` and ``city`` of each order's customer, null for unknown ones.
+
+    Each customer's row is there ``spread`` times, so that the orders of a
+    busy customer go to as many tasks; streams don't split them at run time.
+    """
+    customers = shoppers.filter("customer_id is not null").select(
+        F.col("customer_id").alias("known_id"), "name", "email", "city",
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("copy"),
+    )
+    turn = F.pmod(F.col("offset"), F.lit(spread)).cast("int")
+    own = (F.col("customer_id").cast("long") == F.col("known_id")) & (turn == F.col("copy"))
+    return orders.join(customers, own, "left").drop("known_id", "copy")
+
+
+def land_enriched(
+    messages: DataFrame, shoppers: DataFrame, output_path: str, checkpoint_root: str, trigger: Trigger | None = None
+) -> Queries:
+    """Land decoded orders with their customers' data, as Parquet.
+
+    Every valid message gives one row, also without a known customer.  The
+    customers are read anew in each micro-batch.
+    """
+    rows = msg.valid_records(messages).withColumnRenamed("timestamp", "kafka_timestamp")
+    columns = [c.split()[0] for c in ENRICHED_SCHEMA.split(", ")]
+    w = with_customers(rows, shoppers).select(*columns).writeStream.format("parquet").outputMode("append")
+    w = w.option("path", output_path).option("checkpointLocation", f"{checkpoint_root}/file")
+    return Queries({"file": (trigger or Trigger()).apply(w).start()})
+
+
 def fan_out(
     messages: DataFrame, output_path: str, checkpoint_root: str, trigger: Trigger | None = None
 ) -> Queries:

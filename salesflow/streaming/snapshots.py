@@ -19,12 +19,14 @@ def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("append").parquet(f"{path.rstrip('/')}/v={batch_id:012d}")
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest micro-batch that finished writing, or None."""
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest micro-batch (below ``before``) that finished writing, or None."""
     fs, root = file_system(spark, path)
     if not fs.exists(root):
         return None
     folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("v=")]
+    if before is not None:
+        folders = [f for f in folders if int(f.getName()[2:]) < before]
     for folder in sorted(folders, key=lambda p: p.getName(), reverse=True):
         if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
             return int(folder.getName()[2:])
