@@ -167,17 +167,18 @@ def encode_record(avsc: str, values: dict[str, Column], engine: str = "expr") ->
 #
 # Decoding reads the value as ISO-8859-1 text, which maps each byte to one
 # character of the same code (0 to 255).  One anchored regular expression
-# per run of fields up to and including a string's length then splits the
+# per run of fields up to and including a string's length separates the
 # varints (continuation bytes 0x80-0xff, a last byte 0x00-0x7f) and the
-# fixed 8 bytes of a double, so every field is a plain function of its own
-# capture group.  A string's bytes follow its decoded length.
+# fixed 8 bytes of a double, by putting a character that no byte maps to
+# between them.  The value is then split there, so it is matched once for
+# all fields.  A string's bytes follow its decoded length.
 
 _GROUP = {
     "int": r"([\x80-\xff]{0,4}[\x00-\x7f])",
     "long": r"([\x80-\xff]{0,9}[\x00-\x7f])",
     "double": r"([\x00-\xff]{8})",
 }
-_REST = r"([\x00-\xff]*)"
+_BETWEEN = "\u0100"
 
 
 def _varint_value(group: Column, width: str) -> Column:
@@ -238,52 +239,41 @@ def decode_record(
     fields = record_fields(avsc)
     value = F.col(value_col)
     tmp = f"__avro_{out_col}"
-    rem, ok = f"{tmp}_rem", f"{tmp}_ok"
-    df = df.withColumns({rem: F.decode(value, "ISO-8859-1"), ok: value.isNotNull()})
+    rem = f"{tmp}_rem"
+    # What is left to decode; null once the value has proved corrupt.
+    df = df.withColumn(rem, F.decode(value, "ISO-8859-1"))
     values: dict[str, Column] = {}
-    runs = _runs(fields)
-    for r, (plain, text_field) in enumerate(runs):
-        groups = [_GROUP["long" if f.kind == "long" else f.kind] for f in plain]
-        if text_field is not None:
-            groups.append(_GROUP["long"])
-        pattern = "(?s)^" + "".join(groups) + _REST + "$"
-        cur = F.col(rem)
-        matched = F.col(ok) & cur.rlike(pattern)
+    for r, (plain, text_field) in enumerate(_runs(fields)):
+        groups = [_GROUP[f.kind] for f in plain] + ([_GROUP["long"]] if text_field else [])
+        marks = "".join(f"${i + 1}{_BETWEEN}" for i in range(len(groups)))
+        parts, rest = f"{tmp}_parts{r}", f"{tmp}_rest{r}"
+        df = df.withColumn(parts, F.split(F.regexp_replace(F.col(rem), "(?s)^" + "".join(groups), marks), _BETWEEN))
+        part = lambda i: F.get(F.col(parts), F.lit(i))
+        matched = F.size(parts) == len(groups) + 1
         step = {}
         for i, f in enumerate(plain):
-            g = F.regexp_extract(cur, pattern, i + 1)
-            if f.kind == "double":
-                v = _double_value(g)
-            else:
-                v = _varint_value(g, f.kind)
-                if f.logical == "timestamp-millis":
-                    v = F.timestamp_millis(v)
+            v = _double_value(part(i)) if f.kind == "double" else _varint_value(part(i), f.kind)
             name = f"{tmp}_{f.name}"
-            step[name] = F.when(matched, v)
+            step[name] = F.when(matched, F.timestamp_millis(v) if f.logical == "timestamp-millis" else v)
             values[f.name] = F.col(name)
-        rest = F.regexp_extract(cur, pattern, len(groups) + 1)
+        last = part(len(groups))
         if text_field is None:
-            step[ok] = matched & (F.length(rest) == 0)
-            df = df.withColumns(step)
+            df = df.withColumns(step | {rem: F.when(matched, last)})
             continue
-        length = _varint_value(F.regexp_extract(cur, pattern, len(groups)), "long")
-        good = matched & (length >= 0) & (length <= F.length(rest))
-        size = F.when(good, length).cast("int")
-        raw = F.encode(rest.substr(F.lit(1), size), "ISO-8859-1")
-        text = raw.cast("string")
+        length = _varint_value(part(len(groups) - 1), "long")
+        step[rest] = F.when(matched & (length >= 0) & (length <= F.length(last)), F.struct(length.cast("int").alias("size"), last.alias("bytes")))
+        df = df.withColumns(step)
+        size, left = F.col(f"{rest}.size"), F.col(f"{rest}.bytes")
         name = f"{tmp}_{text_field.name}"
-        step[name] = F.when(good, text)
         values[text_field.name] = F.col(name)
-        step[f"{tmp}_next"] = F.when(good, rest.substr(size + 1, F.length(rest)))
-        step[f"{tmp}_good"] = good
-        df = df.withColumns(step)
-        utf8 = F.coalesce(F.call_function("is_valid_utf8", F.col(name)), F.lit(False))
-        done = F.length(F.col(f"{tmp}_next")) == 0 if r == len(runs) - 1 else F.lit(True)
-        df = df.withColumns(
-            {ok: F.col(f"{tmp}_good") & utf8 & done, rem: F.col(f"{tmp}_next")}
-        ).drop(f"{tmp}_next", f"{tmp}_good")
+        df = df.withColumns({
+            name: F.encode(F.substring(left, F.lit(1), size), "ISO-8859-1").cast("string"),
+            rem: F.substring(left, size + 1, F.length(left)),
+        })
+        df = df.withColumn(rem, F.when(F.call_function("is_valid_utf8", F.col(name)), F.col(rem)))
+    ok = F.length(rem) == 0
     record = F.struct(*[values[f.name].cast(f.spark_type).alias(f.name) for f in fields])
-    result = F.when(F.col(ok), record)
+    result = F.when(ok, record)
     if mode == "FAILFAST":
         result = result.when(
             value.isNotNull(),

@@ -26,15 +26,20 @@ def with_order_record(messages: DataFrame, mode: str = "PERMISSIVE", engine: str
     return avro.decode_record(messages, "value", ORDER_RECORD_AVSC, "data", mode, engine)
 
 
-def _present(record: str) -> Column:
-    """The record as a one-row generator, none when it is null.
+def _only_if(condition: Column, value: Column) -> Column:
+    """``value`` as a one-row generator, none where ``condition`` is false.
 
-    Exploding ``[record]`` drops null records like a filter would, but a
-    filter on the generated fields stays above the generator instead of
-    being pushed into (and inlined through) the decoding projections,
-    which keeps the generated code of the decode stage small.
+    Exploding ``[value]`` drops rows like a filter would, but Spark doesn't
+    push it into the decoding projections, where a filter would be inlined
+    with all they compute.  That keeps the generated code of the decode
+    stage small.
     """
-    return F.explode(F.when(F.col(record).isNotNull(), F.array(F.col(record))))
+    return F.explode(F.when(condition, F.array(value)))
+
+
+def _present(record: str) -> Column:
+    """The record as a one-row generator, none when it is null."""
+    return _only_if(F.col(record).isNotNull(), F.col(record))
 
 
 def valid_records(messages: DataFrame, mode: str = "PERMISSIVE", engine: str = "expr") -> DataFrame:
@@ -86,7 +91,8 @@ def corrupt_messages(messages: DataFrame, engine: str = "expr") -> DataFrame:
     """Messages with a non-null value that is not a valid order record."""
     decoded = with_order_record(messages.select("topic", "partition", "offset", "key", "value"),
                                 engine=engine)
-    return decoded.where(F.col("value").isNotNull() & F.col("data").isNull()).drop("data")
+    corrupt = _only_if(F.col("value").isNotNull() & F.col("data").isNull(), F.lit(True))
+    return decoded.select("topic", "partition", "offset", "key", "value", corrupt.alias("corrupt")).drop("corrupt")
 
 
 def partition_stats(messages: DataFrame, engine: str = "expr") -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.money import MONEY_DECIMAL, money_sum
+from salesflow.functions.money import MONEY_DECIMAL, joined_money, money_parts, money_sum
 from salesflow.functions.names import normalized_name
 from salesflow.functions.timefmt import local_date
 from salesflow.operators import sales as ops
@@ -224,13 +224,15 @@ def approx_customers_per_product(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _orders_per_customer(t: Tables) -> DataFrame:
-    """One row per customer id of the orders: count, exact amount sum, dates."""
+    """One row per customer id of the orders: count, amount as sums of whole cents and of others, dates."""
+    cents, others = money_parts("amount")
     return (
         t.purchase_orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.sum(F.col("amount").cast(MONEY_DECIMAL)).alias("amount_sum"),
+            F.sum(cents).alias("cents"),
+            F.sum(others).alias("others"),
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("last_order"),
         )
@@ -246,7 +248,7 @@ def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_customer.select(
         "customer_id",
         "orders",
-        F.col("amount_sum").cast("double").alias("amount_total"),
+        joined_money(F.col("cents"), F.col("others")).alias("amount_total"),
         "first_order",
         "last_order",
     )
@@ -271,7 +273,7 @@ def city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_customer.groupBy("city").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("orders").alias("orders"),
-        F.sum("amount_sum").cast("double").alias("amount_total"),
+        joined_money(F.sum("cents"), F.sum("others")).alias("amount_total"),
     )
 
 
