@@ -15,6 +15,7 @@ that no batch waits for it.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -54,6 +55,8 @@ def _byte_values() -> dict[str, int]:
 
 # A word with the spaces and line feeds before it.  No token reaches from one into the next.
 _WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
+# How byte-level vocabularies of this kind split a text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1C-\x1F\x85]")
 
 
@@ -63,18 +66,23 @@ class Tokenizers:
     Words that were seen before are not encoded again.
     """
 
-    KEPT_WORDS = 200_000
+    # When so many words are kept, those not seen since the last time go.
+    KEPT_WORDS = 120_000
     LONGEST_KEPT = 64
+    # New words that are encoded in one go.
+    TOGETHER = 1024
     # Words that are merged as one stretch.
     STRETCH = 1024
 
     def __init__(self, byte_file: str, piece_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_file(byte_file)
         self.a.encode_special_tokens = True
+        self.encode_a = lambda text: self.a.encode(text, add_special_tokens=False).ids
         self.b = SentencePieceProcessor(model_file=piece_file)
         values = _byte_values()
         size_a, size_b = self.a.get_vocab_size(), self.b.get_piece_size()
@@ -86,12 +94,20 @@ class Tokenizers:
         self.length_a, self.length_b = (np.array([len(x) for x in t]) for t in (self.bytes_a, self.bytes_b))
         # The text of an id after each sign that can come before it.
         self.text = {s: np.array([f"{s}{i}" for i in range(max(size_a, size_b))], object) for s in ",;|"}
+        # Where ids follow the order of merges, they alone describe the tokenizer to a faster library.
+        with open(byte_file, encoding="utf-8") as file:
+            merges = json.load(file)["model"]["merges"]
+        merged = [self.a.token_to_id("".join(m.split(" ") if isinstance(m, str) else m)) for m in merges]
+        if merged == list(range(256, 256 + len(merges))):
+            ranks = {self.bytes_a[i]: i for i in range(256 + len(merges))}
+            self.encode_a = Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.by_words = not any(re.search(r"\S[ \n]", x.decode(errors="replace")) for x in self.bytes_a + self.bytes_b)
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.older: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _ids(self, spaced: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of both tokenizers for a text that starts with a space; None unless both spell exactly that."""
-        a = self.a.encode(spaced, add_special_tokens=False).ids
+        a = self.encode_a(spaced)
         b = self.b.encode(spaced[1:], num_threads=1)
         same = b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == spaced.encode()
         return (np.array(a, "<u4"), np.array(b, "<u4")) if same else None
@@ -112,33 +128,45 @@ class Tokenizers:
             coded = zip([a[s:e] for s, e in pairwise(ends_a)], [b[s:e] for s, e in pairwise(ends_b)], strict=True)
             self.known.update(zip(words[1:], coded, strict=True))
 
-    def encode(self, text: str | None) -> list[tuple[bytes, bytes]]:
-        """Ids of both tokenizers as unsigned 32-bit numbers, in stretches that end at the same byte.
+    def _split(self, text: str | None) -> list[str] | None:
+        """The words of a text behind a space; None if it must be encoded whole."""
+        if not text:
+            return []
+        spaced = " " + text
+        whole = not self.by_words or _OTHER_SPACE.search(text) or spaced[-1] in " \n"
+        return None if whole else _WORD.findall(spaced)
+
+    def encode(self, texts: list[str | None]) -> list[list[tuple[bytes, bytes]]]:
+        """Ids of both tokenizers as unsigned 32-bit numbers, for each text in stretches that end at the same byte.
 
         There are none if the text is empty or a tokenizer doesn't spell
         exactly the text after a space.
         """
-        if not text:
-            return []
-        spaced = " " + text
-        if not self.by_words or _OTHER_SPACE.search(text) or spaced[-1] in " \n":
-            ids = self._ids(spaced)
-            return [] if ids is None else [(ids[0].tobytes(), ids[1].tobytes())]
-        words = _WORD.findall(spaced)
-        new = {w for w in words if w not in self.known}
-        if new:
-            if len(self.known) > self.KEPT_WORDS:
-                self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        coded = [self.known[w] for w in words]
-        for word in new:
+        split = [self._split(t) for t in texts]
+        if len(self.known) > self.KEPT_WORDS:
+            self.older, self.known = self.known, {}
+        new = set().union(*filter(None, split)).difference(self.known)
+        seen = {w: self.older[w] for w in new if w in self.older}
+        self.known.update(seen)
+        rest = list(new.difference(seen))
+        for at in range(0, len(rest), self.TOGETHER):
+            self._learn(rest[at : at + self.TOGETHER])
+        out = []
+        for text, words in zip(texts, split, strict=True):
+            if words is None:
+                ids = self._ids(" " + text)
+                out.append([] if ids is None else [(ids[0].tobytes(), ids[1].tobytes())])
+                continue
+            coded = list(map(self.known.get, words))
+            if None in coded:
+                out.append([])
+                continue
+            parts = (coded[i : i + self.STRETCH] for i in range(0, len(coded), self.STRETCH))
+            out.append([(b"".join([c[0] for c in part]), b"".join([c[1] for c in part])) for part in parts])
+        for word in rest:
             if len(word) > self.LONGEST_KEPT:
                 del self.known[word]
-        if None in coded:
-            return []
-        parts = (coded[i : i + self.STRETCH] for i in range(0, len(coded), self.STRETCH))
-        return [(b"".join([c[0] for c in part]), b"".join([c[1] for c in part])) for part in parts]
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -224,16 +252,8 @@ def _links(ids_a: np.ndarray, ids_b: np.ndarray, g: Groups, width: int) -> Itera
         yield g.document[group], a * width + b, np.ones(len(group), np.int64)
 
 
-def _distinct(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct ``keys`` and the sum of ``times`` for each."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(times[order], first) if len(first) else first
-
-
 def _aligned(kit: Tokenizers, doc_ids: list[int | None], texts: list[str | None], batch: int) -> Iterator[pa.RecordBatch]:
-    coded = [kit.encode(t) for t in texts]
+    coded = kit.encode(texts)
     of = np.repeat(np.arange(len(texts)), [len(c) for c in coded])
     ids_a, ids_b = (np.frombuffer(b"".join([s[k] for c in coded for s in c]), "<u4").astype(np.int64) for k in (0, 1))
     size_a, size_b = (np.array([len(s[k]) // 4 for c in coded for s in c], np.int64) for k in (0, 1))
@@ -247,9 +267,14 @@ def _aligned(kit: Tokenizers, doc_ids: list[int | None], texts: list[str | None]
     width = len(kit.bytes_b)
     found = list(_links(ids_a, ids_b, g, width))
     document, pair, times = (np.concatenate(c) for c in zip(*found, strict=True))
-    pairs, place = np.unique(pair, return_inverse=True)
-    keys, times = _distinct(document * max(len(pairs), 1) + place, times)
-    document, place = np.divmod(keys, max(len(pairs), 1))
+    # Each document's distinct pairs, then the batch's.
+    keys = document << 32 | pair
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    times = np.add.reduceat(times[order], first) if len(first) else first
+    document = keys[first] >> 32
+    pairs, place = np.unique(keys[first] & 0xFFFFFFFF, return_inverse=True)
     bounds = np.searchsorted(document, np.arange(len(texts) + 1))
     place, times = place.astype("<u4"), times.astype("<u4")
     slices = list(zip(bounds[:-1], bounds[1:], strict=True))

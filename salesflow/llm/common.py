@@ -101,13 +101,28 @@ def rows_with_ids(rows: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 26
     return _with_possible(rows, key, ids, bits, "inner").filter("possible").drop("possible")
 
 
-def rows_without_ids(rows: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 26) -> DataFrame:
-    """The rows whose ``key`` is not in ``ids``; rows with a null key stay.
+def text_key(text: str = "text") -> Column:
+    """A number that tells rows with one id but different texts apart."""
+    return F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
-    Only the few rows that may be in ``ids`` are shuffled to find out.
-    ``rows`` is read twice, so it should come from files.
+
+def rows_without(docs: DataFrame, dropped: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` names by ``doc_id`` and ``text_key``.
+
+    Null ids are equal to each other, and so are null and empty texts.  A
+    row with the id of a dropped one but another text stays.  Only the few
+    rows whose id may be among the dropped ones are shuffled to find out.
+    ``docs`` is read twice, so it should come from files.
     """
-    marked = _with_possible(rows, key, ids, bits, "left")
-    absent = ids.select(F.col(ids.columns[0]).alias("absent_id"))
-    unsure = marked.filter("possible").join(absent, F.col(key) == F.col("absent_id"), "left_anti")
+    marked = _with_possible(docs, "doc_id", dropped.select("doc_id"), bits, "left")
+    gone = dropped.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text_key() == F.col("gone_text"))
+    unsure = marked.filter("possible").join(gone, same, "left_anti")
     return marked.filter("not possible").unionByName(unsure).drop("possible")
+
+
+def rows_with(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``wanted`` names by ``doc_id`` and ``text_key``."""
+    own = wanted.select(F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (text_key() == F.col("wanted_text"))
+    return docs.join(own, same, "left_semi")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import WHITESPACE, remove_characters, rows_without_ids, stored
+from salesflow.llm.common import WHITESPACE, remove_characters, rows_with, rows_without, stored, text_key
 
 # One decimal orders rows by length, then by smallest id: length * 10^20 - id.
 # Ids are below 10^19 in magnitude, so both parts can be read back.
@@ -33,6 +33,11 @@ def find_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
 
     Columns: ``doc_id, keep_id, group_size, kept, text_sha256``.
     """
+    return _with_groups(docs, salts).drop("text_key")
+
+
+def _with_groups(docs: DataFrame, salts: int) -> DataFrame:
+    """The columns of ``find_copies``, and the ``text_key`` of each row."""
     text = F.coalesce("text", F.lit(""))
     content = remove_characters(text, WHITESPACE)
     digest = F.sha2(content, 256)
@@ -74,17 +79,33 @@ def find_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     )
     # Written, the groups are a plain join side, and Spark can split hot ones.
     groups = stored(groups, "copy-groups")
-    members = docs.select("doc_id", digest.alias("text_sha256"))
+    members = docs.select("doc_id", digest.alias("text_sha256"), text_key().alias("text_key"))
     return members.join(groups, F.col("text_sha256") == F.col("group_sha256")).select(
         "doc_id",
         "keep_id",
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
+        "text_key",
     )
 
 
 def keep_first_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = stored(find_copies(docs, salts).filter(~F.col("kept")).select("doc_id"), "copy-ids")
-    return rows_without_ids(docs, "doc_id", dropped)
+    """The rows of ``docs`` that stay, one of each group of equal texts, with all their columns.
+
+    A row goes only for its own text, whatever else has its id.  Where all
+    rows of a group lack an id, or the one that stays was delivered several
+    times, one of them is taken.
+    """
+    found = _with_groups(docs, salts)
+    dropped = stored(found.filter(~F.col("kept")).select("doc_id", "text_key"), "copied-rows")
+    # The few rows of which several would stay are taken out, and one of each put back.
+    again = found.filter("kept").groupBy("doc_id", "text_sha256").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("text_key").alias("keys")).filter("n > 1")
+    again = stored(again.select("doc_id", "text_sha256", F.explode("keys").alias("text_key")), "repeated-rows")
+    kept = rows_without(docs, dropped.unionByName(again.drop("text_sha256")))
+    if again.isEmpty():
+        return kept
+    one = rows_with(docs, again).withColumn("copied_content", F.sha2(remove_characters(F.coalesce("text", F.lit("")), WHITESPACE), 256))
+    one = one.dropDuplicates(["copied_content"]).drop("copied_content")
+    return kept.unionByName(one)

@@ -17,8 +17,9 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -145,7 +146,7 @@ def expected_counts(
     return counts
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModel:
     """Piece probabilities, one row per piece, and the log of each language's share of texts."""
 
@@ -153,6 +154,13 @@ class LanguageModel:
     languages: list[str]
     prior: np.ndarray
     probabilities: np.ndarray
+    key: str = field(default_factory=lambda: uuid4().hex)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, LanguageModel) and self.key == other.key
+
+    def __hash__(self) -> int:
+        return hash(self.key)
 
 
 class Scorer:
@@ -198,6 +206,12 @@ class Scorer:
         return out
 
 
+@lru_cache(maxsize=1)
+def _scorer(model: LanguageModel) -> Scorer:
+    """The scorer of a Python worker, which keeps its words from task to task."""
+    return Scorer(model)
+
+
 # Texts scored together, so that new words are worked out side by side.
 _TOGETHER = 500
 
@@ -271,7 +285,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model)
+        scorer = _scorer(model)
         for batch in batches:
             for at in range(0, len(batch), _TOGETHER):
                 part = batch.slice(at, _TOGETHER)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import rows_with_ids, rows_without_ids, stored
+from salesflow.llm.common import rows_with_ids, rows_without, stored, text_key
 from salesflow.llm.graph import connected_components
 
 ROWS_PER_BAND = 6
@@ -392,7 +392,35 @@ def _link_across(members: DataFrame, texts: DataFrame, n: int, percent: int, nee
     return members if outside.isEmpty() else visit(members, outside)
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, text, own_id`` with an ``own_id`` for every different text.
+
+    That is the ``doc_id``, but texts that share one or lack one get numbers
+    of their own, above all others.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
+    texts = rows.groupBy("doc_id").agg(F.count_distinct("text_key").alias("n")).filter("n > 1 or doc_id is null").select(F.col("doc_id").alias("shared"))
+    texts = stored(texts, "shared-ids")
+    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), F.col("text").cast("string").alias("text"))
+    if texts.isEmpty():
+        return plain.withColumn("own_id", F.col("doc_id"))
+    shared = rows.join(texts, F.col("doc_id").eqNullSafe(F.col("shared")), "left_semi").distinct()
+    above = (rows.agg(F.max("doc_id")).first()[0] or 0) + 1
+    shared = stored(shared.select(F.col("doc_id").alias("shared"), F.col("text_key").alias("shared_text"),
+                                  (F.monotonically_increasing_id() + above).alias("new_id")), "new-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("shared")) & (F.col("text_key") == F.col("shared_text"))
+    return plain.join(shared, same, "left").select("doc_id", "text_key", "text", F.coalesce("new_id", "doc_id").alias("own_id"))
+
+
 def keep_one_of_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest id of their component, with all their columns."""
-    dropped = stored(link_similar(docs, n, percent).filter("doc_id != component_id").select("doc_id"), "similar-ids")
-    return rows_without_ids(docs, "doc_id", dropped)
+    """One row of each component of similar texts, with all its columns: that with the smallest id.
+
+    Texts that share an id or have none are compared like all others and
+    come last in that order.  Repeated rows stay or go together, and all
+    rows without words stay.
+    """
+    told = _told_apart(docs)
+    found = link_similar(told.select(F.col("own_id").alias("doc_id"), "text"), n, percent)
+    gone = found.filter("doc_id != component_id").select(F.col("doc_id").alias("gone"))
+    dropped = told.select("doc_id", "text_key", "own_id").join(gone, F.col("own_id") == F.col("gone"), "left_semi")
+    return rows_without(docs, stored(dropped.select("doc_id", "text_key").distinct(), "similar-rows"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import WHITESPACE, let, remove_characters, rows_without_ids, stored, words_of
+from salesflow.llm.common import WHITESPACE, let, remove_characters, rows_without, stored, text_key, words_of
 
 SYMBOLS = "#*$%&|<>"
 
@@ -63,7 +63,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Words are runs of characters other than white space; a null text has
     none.  ``n_dup_lines`` counts lines with a word that equal an earlier
     line, ``n_repeat_words`` the words in three-word windows found twice or
-    more, the first time included.  All counts are long.
+    more, the first time included.  All counts are long.  ``text_key``
+    tells rows of one id with different texts apart.
     """
     text = F.coalesce("text", F.lit(""))
     dense = remove_characters(text, WHITESPACE)
@@ -76,9 +77,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_exclamations": F.octet_length(text) - F.octet_length(remove_characters(text, "!")),
         "n_capitals": F.octet_length(F.regexp_replace(text, "[^A-Z]+", "")),
     }
-    wide = docs.select("doc_id", *[c.alias(name) for name, c in counts.items()])
+    wide = docs.select("doc_id", text_key().alias("text_key"), *[c.alias(name) for name, c in counts.items()])
     return wide.select(
         "doc_id",
+        "text_key",
         *[
             F.expr(e).cast("long").alias(name)
             for name, e in {
@@ -263,6 +265,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose text passes, with all their columns."""
-    failed = stored(judge_quality(docs, labels).filter(~F.col("kept")).select("doc_id"), "failed-ids")
-    return rows_without_ids(docs, "doc_id", failed)
+    """The rows of ``docs`` whose text passes, with all their columns.
+
+    Each row is judged by its own text: rows that share an id stay or go by
+    themselves, rows without an id too, and repeated rows alike.  A null or
+    empty text does not pass.
+    """
+    failed = stored(judge_quality(docs, labels).filter(~F.col("kept")).select("doc_id", "text_key").distinct(), "failed-rows")
+    return rows_without(docs, failed)

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from salesflow.llm import exact_dedup, ngram_join
+from salesflow.llm import exact_dedup, ngram_join, quality_rules
 
 SCHEMA = "doc_id long, text string, kept string"
 # Made up for the tests; "kept" clashes with a result column.
@@ -85,3 +85,24 @@ def test_empty_tables(spark):
     empty = _docs(spark, [])
     assert exact_dedup.find_copies(empty).count() == 0
     assert ngram_join.link_similar(empty).count() == 0
+
+
+def test_rows_go_for_their_own_text_only(spark):
+    # Ids are shared by different texts, repeated or missing.
+    base = " ".join(f"word{i}" for i in range(80))
+    unique, copy, near = f"{base} alpha", "b " + " ".join(f"x{i}" for i in range(90)), "b " + " ".join(f"x{i}" for i in range(91))
+    rows = [(1, unique), (1, copy), (0, copy), (0, copy), (None, "only " * 3), (None, "only " * 3), (None, near), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*r, "k") for r in rows], "doc_id long, text string, text_sha256 string")
+    kept = exact_dedup.keep_first_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted(
+        [("1", unique), ("0", copy), ("None", "only " * 3), ("None", near), ("6", "") if kept.filter("doc_id = 6").count() else ("5", None)],
+        key=lambda r: (r[0], r[1]))
+    left = ngram_join.keep_one_of_similar(docs)
+    assert left.columns == docs.columns
+    texts = [(r.doc_id, r.text) for r in left.collect()]
+    assert (1, unique) in texts and (1, copy) not in texts and (None, near) not in texts and (0, copy) in texts
+    assert (5, None) in texts and (6, "") in texts
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    good = quality_rules.keep_good_documents(docs, labels).collect()
+    assert len(good) == 5 and {r.text for r in good} == {unique, copy, near}

@@ -44,6 +44,34 @@ def test_zip64_directories_are_read():
         web_archive.ZipDirectory(pa.PythonFile(io.BytesIO(b"no archive"), "r"))
 
 
+def test_blocked_sections_leave_other_pages_alone(spark):
+    rows = [(i, f"http://{host}/{path}/x", None) for i, (host, path) in enumerate(
+        (h, p) for h in ("site.net", "a.site.net", "b.site.net") for p in ("es", "fr", "es", "en"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    verdicts = {(r.path[1:3], r.verdict) for r in url_filter.judge_urls(pages).collect()}
+    assert verdicts == {("es", "block"), ("fr", "block"), ("en", "allow")}
+    assert url_filter.judge_urls(pages.limit(0)).isEmpty()
+
+
+def test_standing_matches_a_plain_walk(spark):
+    # A chain of 30 hosts with a few links back, to be walked from both ends.
+    links = [(f"h{i}", f"h{i + 1}", 1.0 + i % 3) for i in range(30)] + [("h9", "h2", 2.0), ("h20", "h9", 1.0)]
+    seeds = {"h0": (1.0, 0.0), "h30": (0.0, 0.7), "h5": (0.0, 0.3)}
+    edges = spark.createDataFrame([(*x, False) for x in links] + [("h30", "h0", 5.0, True)], "source string, target string, weight double, tie boolean")
+    start = spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double")
+    got = {r.host: (r.trust, r.distrust) for r in url_filter.spread_standing(edges, start, tolerance=1e-9).collect()}
+    for kind, steps in enumerate((links + [("h30", "h0", 5.0)], [(b, a, w) for a, b, w in links])):
+        rank = {}
+        for _ in range(400):
+            after = {h: 0.15 * s[kind] for h, s in seeds.items()}
+            for a, b, w in steps:
+                total = sum(x for c, _, x in steps if c == a)
+                after[b] = after.get(b, 0) + 0.85 * rank.get(a, 0) * w / total
+            rank = after
+        for host, value in rank.items():
+            assert got.get(host, (0, 0))[kind] == pytest.approx(value, abs=1e-7)
+
+
 def test_url_rules_and_standing(spark):
     rows = [
         (1, "HTTP://Shop.COM/a?b", None), (2, "http://x.example.com/en/1", ""), (3, "http://www.example.com/en/1#t", None),
