@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import let, rows_with_ids, stored
+from salesflow.llm.common import let, rows_with_ids, stored, text_key
 
 # Each pattern starts where a run of its characters starts or where the last
 # match ended, and never gives back what it took, so matching is linear.
@@ -87,7 +87,7 @@ def _spans(text: Column, kind: str, pattern: Column) -> Column:
 
 
 def find_values(docs: DataFrame) -> DataFrame:
-    """``doc_id, values``: the personal values in each whole text, by kind and place.
+    """``doc_id, values, text_key``: the personal values in each whole text, by kind and place.
 
     Matches of one kind do not overlap, the leftmost wins; a match that
     fails its test (parts of an address up to 255, 16 to 19 digits with a
@@ -98,7 +98,7 @@ def find_values(docs: DataFrame) -> DataFrame:
         F.when(text.rlike(_HINTS[kind]), _spans(text, kind, F.lit(pattern))).otherwise(F.array().cast(_SPAN))
         for kind, pattern in PATTERNS.items()
     ]
-    return docs.select("doc_id", F.concat(*kinds).alias("values"))
+    return docs.select("doc_id", F.concat(*kinds).alias("values"), text_key().alias("text_key"))
 
 
 def _terms(text: Column) -> Column:
@@ -113,11 +113,15 @@ def disclosing_terms(
     ``disclosure`` is PMI(value, term) / I(value): 0 if a term says nothing
     about the value, 1 if it occurs only near it.  A value and a term must
     meet in ``min_contexts`` different surroundings, since copies of one
-    text are no evidence.  All documents count towards a term's frequency.
-    None if no value and term meet that often.
+    text are no evidence.  All values of a kind together count as one more
+    value, so that a term found beside many rare ones is seen as well.  All
+    documents count towards a term's frequency.  None if no value and term
+    meet that often.
     """
     mentions = found.select(F.explode("values").alias("v")).select(
-        F.col("v.kind").alias("kind"), F.lower("v.value").alias("value"), F.col("v.near").alias("near")
+        F.col("v.kind").alias("kind"),
+        F.explode(F.array(F.lower("v.value"), F.lit(""))).alias("value"),
+        F.col("v.near").alias("near"),
     )
     contexts = mentions.groupBy("kind", "value", "near").agg(F.count(F.lit(1)).alias("times"))
     values = contexts.groupBy("kind", "value").agg(
@@ -157,8 +161,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``.  ``values`` are the spans of
     ``find_values``; ``terms`` are those of disclosing terms outside any
     value, in order of place, with ``near`` telling what to write instead:
-    the kind of value, or nothing for a term to remove.  Rows that share a
-    ``doc_id`` share the terms that are looked for.
+    the kind of value, or nothing for a term to remove.  Every row has one
+    in the result, also where rows repeat or share an id.
 
     Columns: ``doc_id, values, terms``.
     """
@@ -166,7 +170,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     none = F.array().cast(_SPAN)
     disclosing = disclosing_terms(docs, found)
     if disclosing is None:
-        return found.withColumn("terms", none)
+        return found.select("doc_id", "values", none.alias("terms"))
     disclosing = stored(disclosing.withColumn("term_id", F.xxhash64("term")), "disclosing-terms")
     text = F.coalesce("text", F.lit(""))
     words = docs.select("doc_id", F.explode(F.array_distinct(_terms(text))).alias("term"))
@@ -182,13 +186,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("own", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     terms = (
         rows_with_ids(docs.select("doc_id", text.alias("text")), "doc_id", hits.select("doc_id"))
-        .join(hits, "doc_id")
-        .select("doc_id", "instead", _spans(F.col("text"), "term", pattern).alias("terms"))
+        .join(hits.withColumnRenamed("doc_id", "hit_id"), F.col("doc_id").eqNullSafe(F.col("hit_id")))
+        .dropDuplicates(["doc_id", "text"])
+        .select(F.col("doc_id").alias("term_doc"), text_key().alias("term_text"), "instead", _spans(F.col("text"), "term", pattern).alias("terms"))
     )
     outside = F.filter("terms", lambda t: ~F.exists(
         "values", lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"])))
+    # An id may have several texts, each with its own places.
     told = F.transform(outside, lambda t: t.withField("near", F.element_at("instead", F.lower(t["value"]))))
-    return found.join(terms, "doc_id", "left").select(
+    same = F.col("doc_id").eqNullSafe(F.col("term_doc")) & (F.col("text_key") == F.col("term_text"))
+    return found.join(terms, same, "left").select(
         "doc_id", "values", F.coalesce(told, none).alias("terms")
     )
 

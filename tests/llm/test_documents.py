@@ -44,6 +44,19 @@ def test_terms_that_disclose_a_value_are_found(spark):
     assert terms == {"zorblax": 4}
 
 
+def test_terms_beside_many_rare_values_are_found(spark):
+    # Made-up addresses that each occur once, with one word beside all of them; rows repeat and share ids.
+    places = "harbour station market library museum bakery".split()
+    rows = [(i, f"{p} people reach zorblax user{i}@corp.example for {p} things") for i, p in enumerate(places)]
+    rows += [(0, "zorblax"), rows[1], rows[1], (None, "zorblax")]
+    rows += [(10 + i, f"people reach the {p} for things {i} " * 20) for i, p in enumerate(places * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs).collect()
+    assert len(found) == len(rows)
+    assert Counter(t.value for r in found for t in r.terms) == {"zorblax": 10}
+    assert sorted(t.start for r in found if r.doc_id == 0 for t in r.terms) == [0, 21]
+
+
 def test_text_statistics_match_plain_python(spark):
     texts = [None, "", " ", "a", "a b c d a b c", "x x x x x", "l1 #\nl1 #\n\n \nL1 #", "a b c " * 500, "one two three four"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
