@@ -128,11 +128,12 @@ def disclosing_terms(
         F.count(F.lit(1)).alias("contexts"), F.sum("times").alias("mentions")
     ).filter(F.col("contexts") >= min_contexts)
     pairs = stored(
-        contexts.join(values, ["kind", "value"])
-        .select("kind", "value", "mentions", "times", F.explode(F.array_distinct(_terms(F.col("near")))).alias("term"))
-        .groupBy("kind", "value", "mentions", "term")
+        # Summed up by term first: all values of a kind are one, which has most of the surroundings.
+        contexts.select("kind", "value", "times", F.explode(F.array_distinct(_terms(F.col("near")))).alias("term"))
+        .groupBy("kind", "value", "term")
         .agg(F.count(F.lit(1)).alias("contexts"), F.sum("times").alias("together"))
-        .filter(F.col("contexts") >= min_contexts),
+        .filter(F.col("contexts") >= min_contexts)
+        .join(values.drop("contexts"), ["kind", "value"]),
         "disclosing-pairs",
     )
     if pairs.isEmpty():
