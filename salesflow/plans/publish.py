@@ -52,7 +52,9 @@ class CursorStore:
 
     def read(self) -> int:
         try:
-            row = self.spark.read.option("recursiveFileLookup", True).parquet(self.path).agg(F.max("cursor").alias("c")).first()
+            # With a declared schema, a first entry that is still being written reads as no entry.
+            log = self.spark.read.schema("cursor bigint").option("recursiveFileLookup", True).parquet(self.path)
+            row = log.agg(F.max("cursor").alias("c")).first()
         except AnalysisException as error:
             # Only a log that does not exist yet means that nothing was published.
             if error.getCondition() != "PATH_NOT_FOUND":
