@@ -24,7 +24,6 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,17 +50,20 @@ class CursorStore:
         self._written: str | None = None
 
     def read(self) -> int:
-        try:
-            # With a declared schema, a first entry that is still being written reads as no entry.
-            log = self.spark.read.schema("cursor bigint").option("recursiveFileLookup", True).parquet(self.path)
-            row = log.agg(F.max("cursor").alias("c")).first()
-        except AnalysisException as error:
-            # Only a log that does not exist yet means that nothing was published.
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if self._is_unused():
             return self.start
+        row = self.spark.read.option("recursiveFileLookup", True).parquet(self.path).agg(F.max("cursor").alias("c")).first()
         return self.start if row is None or row["c"] is None else int(row["c"])
 
+    def _is_unused(self) -> bool:
+        """Whether no entry was ever finished.  A log that lost its entries is not unused, and reading it fails."""
+        fs, folder = file_system(self.spark, self.path)
+        if not fs.exists(folder):
+            return True
+        entries = [e.getPath() for e in fs.listStatus(folder)]
+        done = (fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(e, "_SUCCESS")) for e in entries)
+        return bool(entries) and not any(done)
+
     def commit(self, cursor: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         entry = f"{self.path.rstrip('/')}/poll-{uuid.uuid4().hex}"
