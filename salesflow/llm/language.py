@@ -32,14 +32,23 @@ from salesflow.llm.common import stored
 UNDETERMINED = "und"
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _LONGEST_PART = 32
+# What a string may be: a piece, the beginning of a longer one, or both.
+_ENDS, _GOES_ON = 1, 2
 # Bytes are letters of the private use area while a word is looked up.
 _BYTES = 0xE000
 _HASH = np.uint64(0x9E3779B97F4A7C15)
+# Latin-1, which has no combining marks, with a space for all that is no letter.
+_LATIN_LETTERS = bytes([c if _WORD.fullmatch(chr(c)) else 0x20 for c in range(256)])
 
 
 def words_in(text: str | None) -> list[str]:
     """The words of ``text`` in lower case; accents are joined to their letters first."""
-    return _WORD.findall(unicodedata.normalize("NFC", text or "").lower())
+    text = unicodedata.normalize("NFC", text or "").lower()
+    try:
+        latin = text.encode("latin-1")
+    except UnicodeEncodeError:
+        return _WORD.findall(text)
+    return latin.translate(_LATIN_LETTERS).decode("latin-1").split()
 
 
 class Vocabulary:
@@ -58,21 +67,34 @@ class Vocabulary:
                 self.number[piece] = len(self.number)
         self.longest = max(map(len, self.number))
         self.letters = frozenset(p for p in self.number if len(p) == 1)
-        # Pieces are looked up by hash, after a table of bits has ruled out nearly all other strings.
+        # Pieces are looked up by hash, after a table has ruled out nearly all other strings.
+        self.possible = np.zeros(1 << 20, np.uint8)
         hashes = np.zeros(len(self.number), np.uint64)
         for place in range(self.longest):
             longer = np.array([i for piece, i in self.number.items() if len(piece) > place])
             letters = np.array([ord(piece[place]) for piece in self.number if len(piece) > place], np.uint64)
+            self.possible[self._slot(hashes[longer])] |= _GOES_ON
             hashes[longer] = hashes[longer] * _HASH + letters
-        self.by_hash = np.argsort(hashes)
-        self.hashes = hashes[self.by_hash]
-        self.possible = np.zeros(1 << 20, bool)
-        self.possible[self._slot(hashes)] = True
+        # Pieces lie in the order of their slots; the few that share one are tried in turn.
+        slots = self._slot(hashes)
+        self.possible[slots] |= _ENDS
+        self.by_slot = np.argsort(slots, kind="stable")
+        self.hashes = hashes[self.by_slot]
+        self.first = np.searchsorted(slots[self.by_slot], np.arange(len(self.possible))).astype(np.int32)
+        self.in_a_slot = int(np.bincount(slots.astype(np.int64)).max())
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes * _HASH) >> np.uint64(44)
 
+    def _lookup(self, slots: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are those of pieces, and the numbers of these."""
+        at = self.first[slots]
+        for _ in range(self.in_a_slot - 1):
+            at = np.minimum(at + (self.hashes[at] != hashes), len(self.hashes) - 1)
+        found = np.flatnonzero(self.hashes[at] == hashes)
+        return found, self.by_slot[at[found]]
+
     def parts(self, word: str) -> list[str]:
         """``word`` with its start marked, unknown letters spelled in bytes, in parts of bounded length."""
         marked = "▁" + word
@@ -95,14 +117,19 @@ class Vocabulary:
             letters = letters.reshape(-1, length).T.astype(np.uint64)
             edges = []
             for start in range(length):
-                value = np.zeros(len(places), np.uint64)
+                rows, value = np.arange(len(places)), np.zeros(len(places), np.uint64)
                 for end in range(start + 1, min(length, start + self.longest) + 1):
-                    value = value * _HASH + letters[end - 1]
-                    rows = np.flatnonzero(self.possible[self._slot(value)])
-                    at = np.minimum(np.searchsorted(self.hashes, value[rows]), len(self.hashes) - 1)
-                    found = self.hashes[at] == value[rows]
-                    if found.any():
-                        edges.append((start, end, rows[found], self.by_hash[at[found]]))
+                    value = value * _HASH + letters[end - 1][rows]
+                    slots = self._slot(value)
+                    possible = self.possible[slots]
+                    ending = np.flatnonzero(possible & _ENDS)
+                    found, pieces = self._lookup(slots[ending], value[ending])
+                    if len(found):
+                        edges.append((start, end, rows[ending[found]], pieces))
+                    onward = np.flatnonzero(possible & _GOES_ON)
+                    if not len(onward):
+                        break
+                    rows, value = rows[onward], value[onward]
             yield length, places, sorted(edges, key=lambda e: e[1])
 
 
