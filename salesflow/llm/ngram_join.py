@@ -3,7 +3,9 @@
 A document's n-grams form a set.  Equal sets are joined first, by digest.
 MinHash bands then gather sets that may be similar into families; enough
 bands are taken that a pair at the threshold misses all of them less than
-once in a thousand million times.  Within a family every link is found
+once in a thousand million times.  Instead of bands, sets can also meet by
+their rarest n-grams, which misses no pair at all and suits low thresholds,
+for which bands would be too many.  Within a family every link is found
 exactly: a signature tree holds, per node, the OR of its members' n-gram
 bitmaps and the range of their sizes, and a traversal of the tree against
 itself skips pairs of nodes whose bitmaps share too few bits for any link.
@@ -159,14 +161,14 @@ class SignatureTree:
                 label[label == max(a, b)] = min(a, b)
 
 
-def _fingerprints(docs: DataFrame, n: int, threshold: float) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands`` of every row."""
+def _fingerprints(docs: DataFrame, n: int, threshold: float | None) -> DataFrame:
+    """``doc_id, n_shingles, digest, bands`` of every row; without a ``threshold``, ``bands`` is null."""
     arrow = pa.schema([
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))
     ])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashing = MinHashBands(threshold)
+        hashing = threshold and MinHashBands(threshold)
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
@@ -178,7 +180,7 @@ def _fingerprints(docs: DataFrame, n: int, threshold: float) -> DataFrame:
                         doc_id,
                         len(grams),
                         xxhash.xxh3_128_digest(grams.tobytes()) if found else None,
-                        hashing.keys(grams) if found else None,
+                        hashing.keys(grams) if found and hashing else None,
                     ))
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
@@ -258,9 +260,12 @@ def _rare_ngrams(texts: DataFrame, sample: DataFrame, n: int, percent: int) -> D
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                keys = rarest(ngram_set(text.as_py(), n), percent, common, times).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), doc_id)), pa.array(keys)], schema=arrow)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                found = [rarest(ngram_set(text.as_py(), n), percent, common, times) for text in part.column(1)]
+                ids = np.repeat(part.column(0).to_numpy(), [len(keys) for keys in found])
+                keys = np.concatenate(found).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys)], schema=arrow)
 
     return texts.select("doc_id", "text").mapInArrow(read, "doc_id long, key long")
 
@@ -272,8 +277,22 @@ def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(found, "label", "left").withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
+def _meeting_ngrams(docs: DataFrame, stands: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id, key`` for the rarest n-grams of the documents in ``stands``.
+
+    Some 20,000 documents tell which n-grams are common.  That only sets the
+    order in which all are compared; linked sets share a key in any order.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = stored(texts.join(stands.select("doc_id"), "doc_id", "left_semi"), "ngram-texts")
+    one_in = max(1, texts.count() // 20_000)
+    sample = texts.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(one_in)) == 0)
+    return stored(_rare_ngrams(texts, sample, n, percent), "ngram-keys")
+
+
 def link_similar(
-    docs: DataFrame, n: int = 5, percent: int = 80, block_docs: int = 1024, block_ngrams: int = 1 << 21
+    docs: DataFrame, n: int = 5, percent: int = 80, block_docs: int = 1024, block_ngrams: int = 1 << 21,
+    exact: bool = False,
 ) -> DataFrame:
     """The n-gram set size and the component of every row of ``docs``.
 
@@ -285,14 +304,21 @@ def link_similar(
     share a ``doc_id`` get one component.  ``block_docs`` and
     ``block_ngrams`` bound what one task compares at a time.
 
+    With ``exact``, documents meet by their rarest n-grams instead of MinHash
+    bands.  No pair is missed then, at any threshold; texts that have just a
+    rare phrase in common are compared, too, which costs more time.
+
     Columns: ``doc_id, n_shingles, component_id``.
     """
-    prints = stored(_fingerprints(docs, n, percent / 100), "ngram-sets")
+    prints = stored(_fingerprints(docs, n, None if exact else percent / 100), "ngram-sets")
     usable = prints.filter("doc_id is not null and n_shingles > 0")
     # One document stands for all that have the same set.
     firsts = usable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     stands = usable.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    keys = stands.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
+    if exact:
+        keys = _meeting_ngrams(docs, stands, n, percent)
+    else:
+        keys = stands.select("doc_id", F.explode("bands").alias("key"))
     meeting = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
     candidates = keys.join(meeting, "key").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
     # Copies of one text meet the same few others in many bands.  Tying those

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from salesflow.llm import exact_dedup, ngram_join, quality_rules
+from salesflow.llm.common import read_corpus
 
 SCHEMA = "doc_id long, text string, kept string"
 # Made up for the tests; "kept" clashes with a result column.
@@ -47,8 +48,8 @@ def _components(texts, n, percent):
     return {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("block_docs", [1024, 4])
-def test_similar_texts_match_all_pairs(spark, block_docs):
+@pytest.mark.parametrize(("block_docs", "percent", "exact"), [(1024, 85, False), (4, 85, False), (1024, 40, True), (4, 85, True)])
+def test_similar_texts_match_all_pairs(spark, block_docs, percent, exact):
     draw = random.Random(7)
     words = [f"w{i}" for i in range(400)]
     texts = list(ODD_TEXTS)
@@ -58,8 +59,15 @@ def test_similar_texts_match_all_pairs(spark, block_docs):
             texts.append(" ".join(text))
             text = list(text)
             text[draw.randrange(len(text))] = draw.choice(words)
-    got = ngram_join.link_similar(_docs(spark, texts), n=4, percent=85, block_docs=block_docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(texts, 4, 85)
+    got = ngram_join.link_similar(_docs(spark, texts), n=4, percent=percent, block_docs=block_docs, exact=exact).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(texts, 4, percent)
+
+
+def test_bands_miss_no_pair_of_the_corpus(spark, sf001):
+    docs = read_corpus(spark, sf001, "documents")
+    by_bands, by_ngrams = (ngram_join.link_similar(docs, n=4, percent=85, exact=exact) for exact in (False, True))
+    assert by_bands.filter("doc_id != component_id").count() > 0
+    assert by_bands.exceptAll(by_ngrams).isEmpty() and by_ngrams.exceptAll(by_bands).isEmpty()
 
 
 def test_a_common_passage_does_not_multiply_the_work(spark, monkeypatch):
