@@ -6,8 +6,17 @@ Reads always take a declared schema, so a round trip keeps its types.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow import schemas
 from salesflow.session import work_dir
@@ -73,18 +82,73 @@ def write_extract(
     before the write: a customer holding a large share of the rows is split
     over several tasks (several files in its directory) instead of landing
     in one task, and small customers share a task.
+
+    Hadoop's local file system starts several processes for every file it
+    creates, which takes far longer than writing a customer's rows.  Full
+    exports to it are written by Arrow.
     """
     cols = partition_cols or schemas.EXTRACT_PARTITION
     mode = {"all": "static", "present": "dynamic"}[replace]
     order = cols + [c for c in ("order_id",) if c in extract.columns and c not in cols]
     n = num_partitions or write_parallelism(extract, cols)
-    (
-        extract.repartitionByRange(n, *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+    rows = extract.repartitionByRange(n, *order)
+    fs, target = file_system(extract.sparkSession, path)
+    local = fs.getUri().getScheme() == "file"
+    if local and replace == "all" and len(cols) == 1 and isinstance(extract.schema[cols[0]].dataType, T.IntegralType):
+        _write_local_directories(rows, cols[0], path, fs.makeQualified(target).toUri().getPath())
+        return
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*cols).parquet(path)
+
+
+def _write_local_directories(rows: DataFrame, column: str, path: str, folder: str) -> None:
+    """Replace the dataset at ``path`` by ``rows``, one directory per value of ``column``.
+
+    ``folder`` is ``path`` on the local file system.  A task writes to a
+    folder of its own and then moves its directories into place, under file
+    names that a repeated task uses again.  If the job fails, the dataset is
+    left empty, as after a failed overwrite by Spark.
+    """
+    empty = rows.limit(0).write.partitionBy(column).option("partitionOverwriteMode", "static")
+
+    def clear():
+        empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("overwrite").parquet(path)
+
+    def write(batches):
+        own = tempfile.mkdtemp(prefix="_task-", dir=folder)
+        file = f"part-{TaskContext.get().partitionId():05d}.parquet"
+        current, writer = None, None
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column("_directory"))
+            table = pa.Table.from_batches([batch]).drop_columns(["_directory"])
+            start = 0
+            for end, directory in zip(runs.run_ends.to_pylist(), runs.values.to_pylist()):
+                if directory != current:
+                    if writer:
+                        writer.close()
+                    os.mkdir(f"{own}/{directory}")
+                    current, writer = directory, pq.ParquetWriter(f"{own}/{directory}/{file}", table.schema)
+                writer.write_table(table.slice(start, end - start))
+                start = end
+        if writer:
+            writer.close()
+        written = os.listdir(own)
+        for directory in written:
+            try:
+                os.rename(f"{own}/{directory}", f"{folder}/{directory}")
+            except OSError:  # it holds files of other tasks, or of an earlier attempt
+                os.replace(f"{own}/{directory}/{file}", f"{folder}/{directory}/{file}")
+        shutil.rmtree(own)
+        yield pa.record_batch({"directories": pa.array([len(written)], pa.int64())})
+
+    value = F.coalesce(F.col(column).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    named = rows.withColumn("_directory", F.concat(F.lit(f"{column}="), value)).drop(column)
+    clear()
+    try:
+        named.sortWithinPartitions("_directory").mapInArrow(write, "directories long").agg(F.sum("directories")).collect()
+    except Exception:
+        clear()
+        raise
+    empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(path)
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

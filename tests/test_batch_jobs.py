@@ -175,3 +175,13 @@ def test_sales_avro_archive(spark, tables):
     assert len(got) == len(exp)
     for r in got:
         assert bytes(r.value) == exp[(r.customer_id, r.order_id, r.item_id)]
+
+
+def test_failed_export_leaves_no_rows(spark, scratch_dir):
+    # Made-up rows, one of which fails the job.
+    path = os.path.join(scratch_dir, "extract")
+    rows = spark.createDataFrame([(n, n, 1.0, "nut", 1) for n in range(50)], files.schemas.SALES_EXTRACT)
+    failing = rows.withColumn("quantity", F.when(F.col("order_id") == 49, F.raise_error(F.lit("broken")).cast("int")).otherwise(1))
+    with pytest.raises(Exception, match="broken"):
+        files.write_extract(failing, path, num_partitions=4)
+    assert not glob.glob(os.path.join(path, "customer_id=*"))
