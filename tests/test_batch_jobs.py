@@ -177,6 +177,19 @@ def test_sales_avro_archive(spark, tables):
         assert bytes(r.value) == exp[(r.customer_id, r.order_id, r.item_id)]
 
 
+def test_whole_extract_keeps_odd_customers_and_split_ones(spark, scratch_dir):
+    # Made-up rows: a null customer, a negative id, and one customer whose rows go to several tasks.
+    rows = [(None, 1, 1.5, "bolt", 2), (-7, 2, None, None, None)] + [(3, n, 1.0, "nut", 1) for n in range(500)]
+    extract = spark.createDataFrame(rows, files.schemas.SALES_EXTRACT)
+    path = os.path.join(scratch_dir, "extract")
+    files.write_extract(extract, path, num_partitions=4)
+    files.write_extract(extract, path, num_partitions=4)
+    assert len(glob.glob(os.path.join(path, "customer_id=3", "*.parquet"))) > 1
+    assert not glob.glob(os.path.join(path, "_task-*")) and os.path.exists(os.path.join(path, "_SUCCESS"))
+    for read in (files.read_whole_extract, files.read_extract):
+        assert sorted(map(str, read(spark, path).collect())) == sorted(map(str, extract.collect()))
+
+
 def test_failed_export_leaves_no_rows(spark, scratch_dir):
     # Made-up rows, one of which fails the job.
     path = os.path.join(scratch_dir, "extract")
