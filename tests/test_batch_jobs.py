@@ -190,6 +190,15 @@ def test_whole_extract_keeps_odd_customers_and_split_ones(spark, scratch_dir):
         assert sorted(map(str, read(spark, path).collect())) == sorted(map(str, extract.collect()))
 
 
+def test_reading_whole_extract_discovers_no_partitions(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "extract")
+    row = (1, 2, 1.0, "nut", 1)  # made up
+    files.write_extract(spark.createDataFrame([row], files.schemas.SALES_EXTRACT), path)
+    monkeypatch.setattr(files, "read_extract", None)  # its partition discovery is quadratic
+    batch.report_products(spark, path, os.path.join(scratch_dir, "report"))
+    assert tuple(files.read_json_report(spark, os.path.join(scratch_dir, "report")).first()) == ("nut", 1, 1.0)
+
+
 def test_failed_export_leaves_no_rows(spark, scratch_dir):
     # Made-up rows, one of which fails the job.
     path = os.path.join(scratch_dir, "extract")
