@@ -36,7 +36,7 @@ def _sales(t: Tables) -> DataFrame:
     return ops.sales_rows(t.shoppers, t.purchase_orders, t.order_lines)
 
 
-def _valid_lines(t: Tables) -> DataFrame:
+def _valid_lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """Order lines whose order has a known customer, with the order's columns.
 
     For reports that need no customer column, a semi join on the customer
@@ -45,7 +45,18 @@ def _valid_lines(t: Tables) -> DataFrame:
     orders = t.purchase_orders.join(
         t.shoppers.select("customer_id"), "customer_id", "left_semi"
     )
-    return t.order_lines.join(orders, "order_id", "inner")
+    return (t.order_lines if lines is None else lines).join(orders, "order_id", "inner")
+
+
+# Lines that one task joins and makes distinct in memory.
+LINES_PER_TASK = 1_000_000
+
+
+def _spread_by_order(lines: DataFrame) -> DataFrame:
+    """``lines`` in as many partitions by order as keep a task's memory the same for any number of lines."""
+    known = lines.filter("order_id is not null")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return known.repartition(max(tasks, -(-lines.count() // LINES_PER_TASK)), "order_id")
 
 
 # ---------------------------------------------------------------- joins
@@ -180,11 +191,12 @@ LIMIT 10
 def product_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: orders containing it, and their amounts counted once per order.
 
-    Distinct (product, order) pairs are formed first (a shuffle on both
-    columns, which spreads even the busiest product), then summed per
-    product with a partial aggregate.
+    Distinct (product, order) pairs are formed first, where the lines lie
+    after their join by order, which spreads even the busiest product.  They
+    are then summed per product with a partial aggregate.
     """
-    rows = _valid_lines(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    rows = _valid_lines(t, _spread_by_order(t.order_lines))
     pairs = rows.select("product_name", "order_id", "amount").dropDuplicates(
         ["product_name", "order_id"]
     )

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from salesflow.plans import sales_reports as r
+from salesflow.sources.tables import Tables
 
 from helpers import assert_matches_sql
 
@@ -67,3 +68,10 @@ def test_product_name_variants(spark, sf001):
     got = r.product_name_variants(spark, sf001)
     assert canonical_rows(spark_rows(got)) == canonical_rows(
         pd.DataFrame(exp, columns=["normalized", "spellings", "rows"]))
+
+
+def test_order_revenue_takes_more_tasks_for_more_lines(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(r, "LINES_PER_TASK", 100)
+    plan = r.product_order_revenue(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    lines = Tables(spark, sf0001).order_lines.count()
+    assert "hashpartitioning(order_id#" in plan and f", {-(-lines // 100)}), REPARTITION_BY_NUM" in plan
