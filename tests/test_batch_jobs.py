@@ -199,6 +199,17 @@ def test_reading_whole_extract_discovers_no_partitions(spark, scratch_dir, monke
     assert tuple(files.read_json_report(spark, os.path.join(scratch_dir, "report")).first()) == ("nut", 1, 1.0)
 
 
+def test_many_customers_take_few_tasks_and_no_listing(spark, scratch_dir):
+    # Made-up rows, one for each of 3000 customers.
+    path = os.path.join(scratch_dir, "extract")
+    rows = spark.range(3000).selectExpr("id customer_id", "id order_id", "1.5D amount", "'nut' product_name", "1 quantity")
+    files.write_extract(rows, path)
+    assert len({os.path.basename(f) for f in glob.glob(os.path.join(path, "*", "*.parquet"))}) <= 8
+    whole = files.read_whole_extract(spark, path)
+    assert whole.inputFiles() == []  # Spark holds no list of all files
+    assert whole.exceptAll(rows).count() == 0 and whole.count() == 3000
+
+
 def test_failed_export_leaves_no_rows(spark, scratch_dir):
     # Made-up rows, one of which fails the job.
     path = os.path.join(scratch_dir, "extract")
