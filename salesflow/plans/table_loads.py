@@ -9,7 +9,7 @@ from salesflow.operators import sales as ops
 from salesflow.schemas import SALES_KEY
 from salesflow.session import work_dir
 from salesflow.sources import files
-from salesflow.sources.sales_table import SalesTable
+from salesflow.sources.sales_table import SalesTable, same_key
 from salesflow.sources.tables import Tables
 
 
@@ -22,7 +22,8 @@ def load_history(table: SalesTable, first: int, second: int) -> DataFrame:
     """
     rows = table.read()
     for load, name in ((first, "first_change"), (second, "second_change")):
-        rows = rows.join(table.changes(load).select(*SALES_KEY, F.col("change").alias(name)), SALES_KEY, "left")
+        log = table.changes(load).select(*SALES_KEY, F.col("change").alias(name)).alias("log")
+        rows = rows.alias("row").join(log, same_key("row", "log"), "left").select("row.*", name)
     came_later = F.col("second_change").eqNullSafe("inserted")
     return rows.select(
         *ops.SALES_COLUMNS,

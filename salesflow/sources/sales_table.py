@@ -5,20 +5,28 @@ together and old ones seldom change, so most of a large table stays as it
 is.  Each load leaves a log of what it did to every incoming key; reports
 are brought up to date from these logs instead of counting all sales again.
 
+Rows, logs and incoming rows are bucketed by order id, all into the same
+number of buckets, so that Spark joins them without shuffling any of them.
+
 Layout below ``path``: ``rows/part=<n>/`` (Parquet), ``changes/load=<n>/``
-(the logs, which hold no customer data) and ``applied/<n>`` (an empty file
-once the rows of load ``n`` are written).
+(the logs, which hold no customer data), ``applied/<n>`` (an empty file
+once the rows of load ``n`` are written) and ``buckets/<n>`` (an empty file
+that keeps their number; a table without it has no buckets).
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schemas
 from salesflow.operators import sales as ops
+from salesflow.session import work_dir
 from salesflow.sources import files
 
 CHANGES_SCHEMA = (
@@ -26,9 +34,26 @@ CHANGES_SCHEMA = (
     "old struct<product_name:string, quantity:int, amount:double>, "
     "new struct<product_name:string, quantity:int, amount:double>"
 )
+# Each part has a file for every bucket, so more of them would leave small files.
+MOST_BUCKETS = 128
+_ROWS_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SALES_TABLE) + ", part long"
+_TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 _REPORTED = ["product_name", "quantity", "amount"]
 
 
+def same_key(left: str, right: str) -> Column:
+    """Whether the rows of two aliases have the same key, for joins within buckets.
+
+    Spark shuffles bucketed tables again if it finds more equated columns than
+    the bucketed one.  The others are therefore compared as ranges, which
+    matches the lines of an order with each other.
+    """
+    same = F.col(f"{left}.order_id") == F.col(f"{right}.order_id")
+    for c in ("customer_id", "item_id"):
+        same &= F.col(f"{left}.{c}").between(F.col(f"{right}.{c}"), F.col(f"{right}.{c}"))
+    return same
+
+
 @dataclass
 class SalesTable:
     """One table.  ``orders_per_part`` holds for its life; aim at parts of some hundred megabytes."""
@@ -40,32 +65,59 @@ class SalesTable:
     def _part(self):
         return F.floor(F.col("order_id") / self.orders_per_part)
 
+    def _buckets(self) -> int:
+        fs, folder = files.file_system(self.spark, f"{self.path}/buckets")
+        return int(fs.listStatus(folder)[0].getPath().getName()) if fs.exists(folder) else 0
+
+    @contextmanager
+    def _catalogued(self, folder: str, schema: str, options: str = "") -> Iterator[str]:
+        """A passing catalog entry for the files in ``folder``: only through one does Spark know of buckets."""
+        name, buckets = f"sales_{uuid.uuid4().hex}", self._buckets()
+        clustered = f"CLUSTERED BY (order_id) SORTED BY ({', '.join(schemas.SALES_KEY)}) INTO {buckets} BUCKETS" if buckets else ""
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        before = self.spark.conf.get(_TRACK_PARTITIONS)
+        self.spark.conf.set(_TRACK_PARTITIONS, "false")  # the folders tell which parts there are
+        try:
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {options} {clustered} LOCATION '{location}'")
+        finally:
+            self.spark.conf.set(_TRACK_PARTITIONS, before)
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # the files stay
+
+    def _save(self, rows: DataFrame, folder: str, schema: str) -> None:
+        with self._catalogued(folder, schema) as name:
+            rows.write.insertInto(name, overwrite=True)
+
+    def _saved(self, folder: str, schema: str) -> DataFrame:
+        with self._catalogued(folder, schema) as name:
+            return self.spark.table(name)
+
     def _stored(self) -> DataFrame:
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SALES_TABLE)
-        return self.spark.read.schema(f"{columns}, part long").parquet(f"{self.path}/rows")
+        with self._catalogued(f"{self.path}/rows", _ROWS_SCHEMA, "PARTITIONED BY (part)") as name:
+            return self.spark.table(name)
 
     def _write(self, rows: DataFrame, replace: str) -> None:
-        n = files.write_parallelism(rows)
-        (
-            # A part's rows may go to several tasks, so that none holds a whole one.
-            rows.repartition(n, "part", F.pmod("order_id", F.lit(8)))
-            .sortWithinPartitions("part", *schemas.SALES_KEY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", replace)
-            .partitionBy("part")
-            .parquet(f"{self.path}/rows")
-        )
+        options = f"OPTIONS (partitionOverwriteMode '{replace}') PARTITIONED BY (part)"
+        with self._catalogued(f"{self.path}/rows", _ROWS_SCHEMA, options) as name:
+            rows.select(*ops.SALES_COLUMNS, "part").write.insertInto(name, overwrite=True)
 
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table, replacing an earlier one."""
-        self._write(rows.select(*ops.SALES_COLUMNS).withColumn("part", self._part()), "static")
+        buckets = self._buckets()
+        if not buckets:
+            buckets = min(files.write_parallelism(rows), MOST_BUCKETS)
+            fs, mark = files.file_system(self.spark, f"{self.path}/buckets/{buckets}")
+            fs.create(mark).close()
+        self._write(rows.withColumn("part", self._part()).repartition(buckets, "order_id"), "static")
 
     def read(self) -> DataFrame:
         return self._stored().select(*ops.SALES_COLUMNS)
 
     def changes(self, load: int) -> DataFrame:
         """What load ``load`` did to each of its keys: ``inserted``, ``updated`` or ``unchanged``."""
-        return self.spark.read.schema(CHANGES_SCHEMA).parquet(f"{self.path}/changes/load={load}")
+        return self._saved(f"{self.path}/changes/load={load}", CHANGES_SCHEMA)
 
     def loads(self) -> int:
         """The number of loads whose rows are all written."""
@@ -81,7 +133,9 @@ class SalesTable:
         interrupted load with the same rows; its log is then used as it is.
         """
         load = self.loads() + 1
-        incoming = files.saved(incoming.select(*ops.SALES_COLUMNS).distinct().withColumn("part", self._part()), "sales-incoming")
+        folder = work_dir(self.spark, "sales-incoming")
+        self._save(incoming.select(*ops.SALES_COLUMNS).distinct().withColumn("part", self._part()), folder, _ROWS_SCHEMA)
+        incoming = self._saved(folder, _ROWS_SCHEMA)
         ops.check_unique_keys(incoming)
         fs, done = files.file_system(self.spark, f"{self.path}/changes/load={load}/_SUCCESS")
         if not fs.exists(done):
@@ -90,27 +144,27 @@ class SalesTable:
         # One number per part reaches the driver, so that other parts are not even listed for reading.
         parts = [r["part"] for r in changed.select("part").distinct().collect()]
         if parts:
-            keys = ["part", *schemas.SALES_KEY]
-            kept = self._stored().filter(F.col("part").isin(parts)).join(changed, keys, "left_anti")
-            self._write(kept.unionByName(incoming.join(changed, keys, "left_semi")), "dynamic")
+            changed, same = changed.alias("changed"), same_key("row", "changed")
+            kept = self._stored().filter(F.col("part").isin(parts)).alias("row").join(changed, same, "left_anti")
+            self._write(kept.unionByName(incoming.alias("row").join(changed, same, "left_semi")), "dynamic")
         fs.create(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/applied/{load}")).close()
         return load
 
     def _log_changes(self, incoming: DataFrame, load: int) -> None:
-        keys = ["part", *schemas.SALES_KEY]
         values = schemas.SALES_VALUES
         parts = [r["part"] for r in incoming.select("part").distinct().collect()]
-        old = self._stored().filter(F.col("part").isin(parts)).select(*keys, F.struct(*values).alias("was"))
+        old = self._stored().filter(F.col("part").isin(parts)).select(*schemas.SALES_KEY, F.struct(*values).alias("was"))
         change = (
             F.when(F.col("was").isNull(), "inserted")
             .when(F.col("was").eqNullSafe(F.struct(*values)), "unchanged")
             .otherwise("updated")
         )
         reported = F.struct(*[F.col(f"was.{c}").alias(c) for c in _REPORTED])
-        incoming.join(old, keys, "left").withColumn("change", change).select(
+        log = incoming.alias("row").join(old.alias("old"), same_key("row", "old"), "left").select("row.*", "was").withColumn("change", change).select(
             *schemas.SALES_KEY,
             "part",
             "change",
             F.when(F.col("change") == "updated", reported).alias("old"),
             F.when(F.col("change") != "unchanged", F.struct(*_REPORTED)).alias("new"),
-        ).write.mode("overwrite").parquet(f"{self.path}/changes/load={load}")
+        )
+        self._save(log, f"{self.path}/changes/load={load}", CHANGES_SCHEMA)

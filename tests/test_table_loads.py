@@ -53,6 +53,26 @@ def test_a_load_touches_changed_parts_only(spark, scratch_dir):
     assert canonical_rows(spark_rows(totals.read(totals.refresh()))) == recount
 
 
+def test_rows_and_logs_are_joined_without_shuffles(spark, scratch_dir):
+    table = SalesTable(spark, f"{scratch_dir}/t", orders_per_part=10)
+    table.create(sales(spark, FIRST))
+    # Two lines of one order, of which the first load brings one and the second both.
+    lines = [(1, 5, 1, "A", "Tea", 3, 1.5), (1, 5, 9, "A", "Jar", 1, 1.5)]
+    table.upsert(sales(spark, lines[:1]))
+    table.upsert(sales(spark, lines))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = table_loads.load_history(table, 1, 2)
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        changes = {r.item_id: (r.first_change, r.second_change) for r in history.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert changes == {1: ("updated", "unchanged"), 9: (None, "inserted"), **{n: ("kept", "kept") for n in (2, 3, 4)}}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("sales_")]
+
+
 def test_an_interrupted_load_is_finished(spark, scratch_dir, monkeypatch):
     table = SalesTable(spark, f"{scratch_dir}/t", orders_per_part=10)
     table.create(sales(spark, FIRST))
