@@ -70,15 +70,17 @@ class SalesTable:
         return int(fs.listStatus(folder)[0].getPath().getName()) if fs.exists(folder) else 0
 
     @contextmanager
-    def _catalogued(self, folder: str, schema: str, options: str = "") -> Iterator[str]:
+    def _catalogued(self, folder: str, schema: str, parted: str = "", replace: str = "static") -> Iterator[str]:
         """A passing catalog entry for the files in ``folder``: only through one does Spark know of buckets."""
         name, buckets = f"sales_{uuid.uuid4().hex}", self._buckets()
         clustered = f"CLUSTERED BY (order_id) SORTED BY ({', '.join(schemas.SALES_KEY)}) INTO {buckets} BUCKETS" if buckets else ""
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        # A load writes most values three times (incoming rows, log, table): worth a denser codec than Spark's default.
+        options = f"OPTIONS (compression 'zstd', partitionOverwriteMode '{replace}')"
         before = self.spark.conf.get(_TRACK_PARTITIONS)
         self.spark.conf.set(_TRACK_PARTITIONS, "false")  # the folders tell which parts there are
         try:
-            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {options} {clustered} LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {options} {parted} {clustered} LOCATION '{location}'")
         finally:
             self.spark.conf.set(_TRACK_PARTITIONS, before)
         try:
@@ -99,15 +101,17 @@ class SalesTable:
             return self.spark.table(name)
 
     def _write(self, rows: DataFrame, replace: str) -> None:
-        options = f"OPTIONS (partitionOverwriteMode '{replace}') PARTITIONED BY (part)"
-        with self._catalogued(f"{self.path}/rows", _ROWS_SCHEMA, options) as name:
+        with self._catalogued(f"{self.path}/rows", _ROWS_SCHEMA, "PARTITIONED BY (part)", replace) as name:
             rows.select(*ops.SALES_COLUMNS, "part").write.insertInto(name, overwrite=True)
 
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table, replacing an earlier one."""
         buckets = self._buckets()
         if not buckets:
-            buckets = min(files.write_parallelism(rows), MOST_BUCKETS)
+            tasks = files.write_parallelism(rows)
+            # A number that divides the shuffle partitions sends each of these to one bucket, not to small files in many.
+            even = (n for n in range(MOST_BUCKETS, MOST_BUCKETS // 2, -1) if tasks % n == 0)
+            buckets = tasks if tasks <= MOST_BUCKETS else next(even, MOST_BUCKETS)
             fs, mark = files.file_system(self.spark, f"{self.path}/buckets/{buckets}")
             fs.create(mark).close()
         self._write(rows.withColumn("part", self._part()).repartition(buckets, "order_id"), "static")

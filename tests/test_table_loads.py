@@ -2,12 +2,14 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from helpers import assert_matches_sql, canonical_rows, spark_rows
 
 from salesflow.operators import sales as ops
 from salesflow.plans import table_loads
 from salesflow.schemas import SALES_TABLE
+from salesflow.sources import sales_table
 from salesflow.sources.sales_table import SalesTable
 
 
@@ -73,6 +75,28 @@ def test_rows_and_logs_are_joined_without_shuffles(spark, scratch_dir):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("sales_")]
 
 
+def test_rows_logs_and_incoming_rows_are_written_densely(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sales_table, "work_dir", lambda _, purpose: f"{scratch_dir}/{purpose}")
+    table = SalesTable(spark, f"{scratch_dir}/t", orders_per_part=10)
+    table.create(sales(spark, FIRST))
+    table.upsert(sales(spark, [(1, 5, 1, "A", "Tea", 9, 1.5)]))
+    for folder in (f"{table.path}/rows", f"{table.path}/changes/load=1", f"{scratch_dir}/sales-incoming"):
+        written = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+        groups = [m.row_group(g) for m in map(pq.read_metadata, written) for g in range(m.num_row_groups)]
+        assert {g.column(c).compression for g in groups for c in range(g.num_columns)} == {"ZSTD"}
+
+
+def test_buckets_divide_the_shuffle_partitions(spark, scratch_dir):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n, buckets in ((8, "8"), (200, "100"), (211, "128")):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            SalesTable(spark, f"{scratch_dir}/{n}").create(sales(spark, FIRST))
+            assert [f for f in os.listdir(f"{scratch_dir}/{n}/buckets") if f[0] != "."] == [buckets]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_an_interrupted_load_is_finished(spark, scratch_dir, monkeypatch):
     table = SalesTable(spark, f"{scratch_dir}/t", orders_per_part=10)
     table.create(sales(spark, FIRST))
@@ -106,6 +130,8 @@ def test_erasure_leaves_no_name_in_any_file(spark, scratch_dir):
     for path, _, names in os.walk(table.path):
         for name in names:
             assert b"A@x" not in open(os.path.join(path, name), "rb").read()
+            if name.endswith(".parquet"):  # values may be packed beyond recognition
+                assert "A@x" not in str(pq.ParquetFile(os.path.join(path, name)).read().to_pylist())
     assert {(r.customer_id, r.name, r.city) for r in table.read().collect()} == {(1, None, "Kiel"), (2, "B", "Kiel")}
     table_loads.erase_customers(table, closed)
     assert data_files(table.path) == left
